@@ -1,0 +1,17 @@
+"""Broadcast a join side only when its measured size is within a bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    ``df`` should already be materialised (see ``materialize``), so counting it
+    reads only Parquet footers.  Beyond the bound the hint is withheld and
+    Catalyst plans a shuffle join, which adaptive execution may still turn into
+    a broadcast at run time.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
