@@ -297,3 +297,112 @@ def snapshot_explorer(
 
 def movement_trends(spark, sf_dir):
     return reports.movement_trends(_models(spark, sf_dir).summary)
+
+
+# --- ingestion ---------------------------------------------------------------
+
+LANDED = "landed_feeds"
+BATCHES = "entry_batches"
+
+
+def validate_landed_feeds(spark, sf_dir, strict: bool = False):
+    """A verdict per landed document; ``strict`` fails when any is not accepted."""
+    from chartwise.sources import feeds
+
+    report = feeds.validate_landed_feeds(read_table(spark, sf_dir, LANDED))
+    return feeds.assert_all_accepted(report) if strict else report
+
+
+def normalize_feed_files(spark, sf_dir):
+    """Flatten every accepted document and write one JSON-lines file per document."""
+    from chartwise.sources import feeds
+    from chartwise.schemas import RAW_SCHEMA
+
+    _session.prepare(spark)
+    rows = feeds.flatten_feeds(read_table(spark, sf_dir, LANDED))
+    out = f"{_workspace(spark, 'normalized')}/entries"
+    feeds.write_jsonl(rows, out)
+    return spark.read.schema(RAW_SCHEMA).json(out).drop("document")
+
+
+def normalize_latest_feed(spark, sf_dir, pattern: str = "chart_*.json"):
+    """Flatten only the newest landed file matching ``pattern``; no match or a rejected file fails."""
+    from chartwise.operators import materialize
+    from chartwise.sources import feeds
+    from chartwise.schemas import RAW_SCHEMA
+
+    _session.prepare(spark)
+    newest = materialize(
+        feeds.with_verdict(feeds.latest_landed(read_table(spark, sf_dir, LANDED), pattern)),
+        "latest-feed",
+    )
+    chosen = newest.select("landed_path", "verdict").collect()
+    if not chosen:
+        raise ValueError(f"no landed feed matches {pattern!r}")
+    if chosen[0]["verdict"] != feeds.ACCEPTED:
+        raise ValueError(f"newest feed {chosen[0]['landed_path']} is {chosen[0]['verdict']}")
+    rows = feeds.flatten_feeds(newest.drop("verdict", "result_count"))
+    out = f"{_workspace(spark, 'normalized-latest')}/entries"
+    feeds.write_jsonl(rows, out, per_document=False)
+    return spark.read.schema(RAW_SCHEMA).json(out)
+
+
+def archive_feeds(spark, sf_dir, archive: str | None = None):
+    """Append accepted payloads to an archive table keyed by source_file."""
+    from chartwise.sources import feeds
+
+    _session.prepare(spark)
+    target = archive or f"{_workspace(spark, 'archive')}/feed_archive"
+    rows = feeds.archive_rows(read_table(spark, sf_dir, LANDED))
+    try:
+        existing = spark.read.parquet(target).select("source_file")
+        existing.schema
+        rows = rows.join(existing, "source_file", "left_anti")
+    except Exception:
+        pass
+    rows.write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def feed_schema_drift(spark, sf_dir):
+    from chartwise.sources import feeds
+
+    return feeds.feed_schema_drift(read_table(spark, sf_dir, LANDED))
+
+
+def parse_entry_lines(spark, sf_dir):
+    from chartwise.sources import jsonl
+
+    return jsonl.parse_entry_lines(read_table(spark, sf_dir, BATCHES))
+
+
+def _raw_table(spark, sf_dir) -> "RawTable":
+    from chartwise.sources.tables import RawTable, table_path
+
+    return RawTable(spark, table_path(sf_dir, RAW), f"{_workspace(spark, 'raw')}/appended")
+
+
+def load_entry_batches(spark, sf_dir):
+    """Guarded append of every landed batch; returns one report row per file."""
+    from chartwise.plans import loading
+
+    _session.prepare(spark)
+    return loading.load_entry_batches(read_table(spark, sf_dir, BATCHES), _raw_table(spark, sf_dir))
+
+
+def load_latest_batch(spark, sf_dir):
+    from chartwise.plans import loading
+
+    _session.prepare(spark)
+    return loading.load_latest_batch(read_table(spark, sf_dir, BATCHES), _raw_table(spark, sf_dir))
+
+
+def backfill_replay(spark, sf_dir):
+    from chartwise.plans import loading
+
+    _session.prepare(spark)
+    return loading.backfill_replay(
+        read_table(spark, sf_dir, BATCHES),
+        _raw_table(spark, sf_dir),
+        f"{_workspace(spark, 'replay')}/progress",
+    )
