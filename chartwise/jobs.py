@@ -406,3 +406,24 @@ def backfill_replay(spark, sf_dir):
         _raw_table(spark, sf_dir),
         f"{_workspace(spark, 'replay')}/progress",
     )
+
+
+# --- end-to-end --------------------------------------------------------------
+
+
+def build_chart_models(spark, sf_dir):
+    """Rebuild, publish and check all models; fails when a check fails (report written first)."""
+    from chartwise.plans import pipeline
+
+    _session.prepare(spark)
+    return pipeline.build_chart_models(read_table(spark, sf_dir, RAW), _workspace(spark, "build"))
+
+
+def refresh_chart_marts(spark, sf_dir):
+    """Landed feeds to checked marts under the once-per-day guard."""
+    from chartwise.plans import pipeline
+
+    _session.prepare(spark)
+    return pipeline.refresh_chart_marts(
+        read_table(spark, sf_dir, LANDED), _raw_table(spark, sf_dir), _workspace(spark, "refresh")
+    )
