@@ -11,7 +11,12 @@ from chartwise.config import ADVISORY_FIXED, ADVISORY_MISSPELLING
 # (U+0085) and every space separator (category Z: no-break, en/em, ideographic,
 # line and paragraph separators).  Spark's trim() only strips ASCII spaces.
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters listed out, for the built-in trim with a character set.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x85 \xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -19,8 +24,12 @@ def _col(c: str | Column) -> Column:
 
 
 def clean_text(c: str | Column) -> Column:
-    """Strip leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Strip leading and trailing Unicode white space; null stays null.
+
+    Uses the built-in trim with an explicit character set, which runs in
+    generated code without a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_country(c: str | Column) -> Column:
