@@ -14,6 +14,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII signs other than letters, digits and white space.
+PUNCTUATION = np.zeros(256, dtype=bool)
+PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -22,14 +25,16 @@ def arrow_type(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a slice take at most ``limit`` bytes, or are one text."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES, rows: int = 4096
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``rows`` texts with ``limit`` bytes together, or of one text."""
     for batch in batches:
         offsets = text_bytes(batch.column(text))[1]
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
-            end = min(max(end, start + 1), batch.num_rows)
+            end = min(max(end, start + 1), start + rows, batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
 
@@ -52,12 +57,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of each text, A to Z lower-cased, and each text's range of words.
 
-    Text ``i`` has the words ``ends[i]`` to ``ends[i + 1]``.
+    Text ``i`` has the words ``ends[i]`` to ``ends[i + 1]``.  Bytes marked in
+    ``skip`` are read as if they were not there.
     """
     data, offsets = text_bytes(column)
+    if skip is not None:
+        keep = ~skip[data]
+        data, offsets = data[keep], np.r_[0, np.cumsum(keep)][offsets]
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwise.llm.batches import arrow_type, mix, text_slices, word_hashes
+from chartwise.llm.batches import PUNCTUATION, arrow_type, mix, text_slices, word_hashes
 from chartwise.operators import materialize
 
 #: Marked places of each mask.  An overlap of 13 words with one replaced, or of 16 with two, has a hit.
@@ -68,7 +68,7 @@ def overlaps(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, i
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
-        words, ends = word_hashes(part.column("text"))
+        words, ends = word_hashes(part.column("text"), PUNCTUATION)
         for row in range(part.num_rows):
             own = words[ends[row] : ends[row + 1]]
             hashes = window_hashes(own)
@@ -89,7 +89,7 @@ def _regions(bitmap: np.ndarray, schema: pa.Schema):
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            words, ends = word_hashes(part.column("text"))
+            words, ends = word_hashes(part.column("text"), PUNCTUATION)
             hashes = window_hashes(words)
             bits = hashes & np.uint64(BITMAP_BITS - 1)
             hit = (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1
@@ -148,7 +148,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
-        words, ends = word_hashes(part.column("text"))
+        words, ends = word_hashes(part.column("text"), PUNCTUATION)
         lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(words.view(np.int64)))
         yield pa.RecordBatch.from_arrays([part.column("item"), lists], names=["item", "item_words"])
 
@@ -165,14 +165,15 @@ def find_overlaps(
 
     Columns: the two keys, ``start_word`` (the overlap's first word in the
     document), ``n_words`` and ``n_equal`` (how many of them are the same).  An
-    overlap has at least 13 words, 4 of 5 of them equal.  Items with equal text
+    overlap has at least 13 words, 4 of 5 of them equal, regardless of case and
+    ASCII punctuation.  Items with equal text
     are searched once, under their smallest key.  Null and empty texts, and
     items of fewer than 13 words, overlap with nothing; documents with repeated
     or null keys are each reported.
     """
     spark = docs.sparkSession
     items = (
-        benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
+        benchmark.select(F.col(item_key).alias("item"), F.lower(item_text).alias("text"))
         .filter("text is not null")
         .groupBy("text")
         .agg(F.min("item").alias("item"))
@@ -196,7 +197,7 @@ def find_overlaps(
     shared = spark.sparkContext.broadcast(bitmap)
 
     key_type = arrow_type(docs, key)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
     fields = "start long, words array<long>, hashes array<long>, starts array<int>"
     arrow = rows.limit(0).select("key").toArrow().schema
     for name, kind in (("start", pa.int64()), ("words", pa.list_(pa.int64())), ("hashes", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32()))):

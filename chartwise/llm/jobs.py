@@ -13,7 +13,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm import decontamination, main_text, mixing, outliers, sharding, token_counts, toxicity
+from chartwise.llm import (
+    decontamination,
+    main_text,
+    mixing,
+    near_duplicates,
+    outliers,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from chartwise.session import scratch_path
 from chartwise.sources.tables import read_table
 
@@ -110,3 +119,9 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that each document belongs to."""
+    groups = near_duplicates.group_near_duplicates(read_table(spark, sf_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
