@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.llm.batches import PUNCTUATION, arrow_type, mix, text_slices, word_hashes
+from chartwise.llm.hash_filter import hash_bitmap, marked
 from chartwise.operators import materialize
 
 #: Marked places of each mask.  An overlap of 13 words with one replaced, or of 16 with two, has a hit.
@@ -30,7 +31,6 @@ MASKS = ("111010011", "110010111", "101110101", "111100011", "110101011")
 SPAN = 9
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
-BITMAP_BITS = 1 << 26
 AROUND = 24
 
 
@@ -91,9 +91,7 @@ def _regions(bitmap: np.ndarray, schema: pa.Schema):
         for part in text_slices(batches, "text"):
             words, ends = word_hashes(part.column("text"), PUNCTUATION)
             hashes = window_hashes(words)
-            bits = hashes & np.uint64(BITMAP_BITS - 1)
-            hit = (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1
-            mask, at = np.nonzero(hit)
+            mask, at = np.nonzero(marked(bitmap, hashes))
             order = np.argsort(at, kind="stable")
             mask, at = mask[order], at[order]
             row = np.searchsorted(ends, at, side="right") - 1
@@ -184,17 +182,7 @@ def find_overlaps(
         items.mapInArrow(_seeds, f"item {item_type}, hash long, item_start int").distinct(), "seeds"
     )
 
-    place = F.col("hash").bitwiseAND(F.lit(BITMAP_BITS - 1))
-    parts = (
-        seeds.select(F.floor(place / 32768).alias("part"), F.pmod(place, F.lit(32768)).alias("bit"))
-        .groupBy("part")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-        .collect()  # at most BITMAP_BITS / 8 bytes, whatever the benchmark's size
-    )
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for p in parts:
-        bitmap[p["part"] * 4096 : (p["part"] + 1) * 4096] = np.frombuffer(p["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(bitmap)
+    shared = spark.sparkContext.broadcast(hash_bitmap(seeds, "hash"))
 
     key_type = arrow_type(docs, key)
     rows = docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))

@@ -19,6 +19,7 @@ from chartwise.llm import (
     mixing,
     near_duplicates,
     outliers,
+    repeats,
     sharding,
     token_counts,
     toxicity,
@@ -125,3 +126,16 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to."""
     groups = near_duplicates.group_near_duplicates(read_table(spark, sf_dir, "documents"))
     return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What removing strings of 400 bytes that occur elsewhere leaves of every document."""
+    cut = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
