@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartwise.llm import (
     decontamination,
+    hidden_markov,
     main_text,
     mixing,
     near_duplicates,
@@ -139,3 +140,12 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from six of seven folds."""
+    held_out = fold("doc_id", 7) == 2
+    docs = read_table(spark, sf_dir, "documents")
+    scored = hidden_markov.score_texts(docs, F.coalesce(~held_out, F.lit(True)))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *columns)
