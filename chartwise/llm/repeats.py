@@ -33,7 +33,7 @@ from chartwise.operators import materialize
 LENGTH = 400
 GRAM = 200
 MAX_SURROUNDINGS = 4_000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -95,48 +95,33 @@ def _scan(length: int, gram: int):
 
 
 def longest_matches(data: np.ndarray, starts: np.ndarray, limit: int, earlier: bool = True) -> np.ndarray:
-    """For each start, the length of its longest match with an earlier (or later) one, up to ``limit``.
+    """For each start, the length of its longest match with an earlier (or later) one.
 
-    Ranks of prefixes whose length doubles put the starts into suffix order.  In
-    that order the nearest earlier start on either side has the longest match,
-    and the same ranks give its length by halving steps.
+    Lengths are told in halving steps: ``limit``, half of it, a quarter and so on,
+    else 0.  Sorting by the hashes of ever longer prefixes puts starts next to each
+    other in the order of what they share.  That is suffix order but for the order
+    of different strings, which the method does not use.  The nearest earlier
+    start on either side in that order has the longest match.
     """
-    n = len(data)
-    value = data.astype(np.uint64) + np.uint64(1)
-    tables, widths = [value], [1]
-    while widths[-1] < limit:
-        step = min(widths[-1], limit - widths[-1])
-        value = tables[-1]
-        later = np.r_[value[step:], np.zeros(min(step, n), np.uint64)]
-        value = value * np.uint64(int(later.max()) + 1) + later
-        if widths[-1] > 1:  # two bytes are small numbers already
-            value = np.unique(value, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
-        tables.append(value)
-        widths.append(widths[-1] + step)
-    ranking = np.lexsort((starts, tables[-1][starts]))
+    hashes = WindowHashes(data)
+    steps = [limit >> k for k in range(4, -1, -1) if limit >> k]
+    prefixes = [hashes.of(starts, n) for n in steps]
+    ranking = np.lexsort((starts, *reversed(prefixes)))
     order = starts[ranking]
-
-    def match(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(a), np.int64)
-        for table, size in zip(reversed(tables), reversed(widths), strict=True):
-            x, y = a + total, b + total
-            inside = (np.maximum(x, y) + size <= n) & (total + size <= limit)
-            same = table[np.minimum(x, n - 1)] == table[np.minimum(y, n - 1)]
-            total += np.where(inside & same, size, 0)
-        return total
-
     time = order if earlier else -order
     best = np.zeros(len(order), np.int64)
     for side in (-1, 1):
         near = np.arange(len(order)) + side
-        while True:  # jump over starts on the wrong side in time
-            at = np.flatnonzero((near >= 0) & (near < len(order)))
+        at = np.arange(len(order))
+        while len(at):  # jump over starts on the wrong side in time
+            at = at[(near[at] >= 0) & (near[at] < len(order))]
             at = at[time[near[at]] > time[at]]
-            if not len(at):
-                break
             near[at] = near[near[at]]
         at = np.flatnonzero((near >= 0) & (near < len(order)))
-        best[at] = np.maximum(best[at], match(order[at], order[near[at]]))
+        a, b = ranking[at], ranking[near[at]]
+        for prefix, n in zip(prefixes, steps, strict=True):
+            same = at[prefix[a] == prefix[b]]
+            best[same] = np.maximum(best[same], n)
     out = np.empty(len(order), np.int64)
     out[ranking] = best
     return out
