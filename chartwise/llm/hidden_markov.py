@@ -285,7 +285,7 @@ def score_texts(
     states: int = 8,
     steps: int = 3,
     symbols: int = 1 << 15,
-    common: int = 1 << 20,
+    common: int = 1 << 18,
     sample: int = 3000,
     seed: int = 5,
 ) -> DataFrame:
