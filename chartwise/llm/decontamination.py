@@ -99,8 +99,9 @@ def _regions(bitmap: np.ndarray, schema: pa.Schema):
             mask, at, row = mask[inside], at[inside], row[inside]
             new = np.r_[True, (np.diff(at) > AROUND) | (np.diff(row) > 0)] if len(at) else np.zeros(0, bool)
             first = np.flatnonzero(new)
+            last = np.r_[first[1:], len(at)][: len(first)]
             columns: list[list] = [[], [], [], [], []]
-            for a, b in zip(first, np.r_[first[1:], len(at)].astype(int), strict=True):
+            for a, b in zip(first, last, strict=True):
                 start = max(ends[row[a]], at[a] - AROUND)
                 end = min(ends[row[a] + 1], at[b - 1] + SPAN + AROUND)
                 values = (
