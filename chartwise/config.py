@@ -11,7 +11,6 @@ REPORTING_TZ = "America/Chicago"
 GENERIC_GENRE = "Music"
 
 # Chart type stamped on flattened feeds when the caller gives none.
-DEFAULT_CHART_TYPE = "most-played-songs"
 
 # Rank tiers flagged in the current-momentum mart.
 TOP_TIERS = (10, 25)
@@ -37,7 +36,3 @@ CURRENT_STATES = tuple(s for s in MOVEMENT_STATES if s != "dropped")
 # Misspelling of the explicit-content rating sent by the feed, and its fix.
 ADVISORY_MISSPELLING = "Explict"
 ADVISORY_FIXED = "Explicit"
-
-# Largest snapshot dimension (rows) that is broadcast to the entry scan; a
-# larger one is joined with a shuffle instead.
-SNAPSHOT_BROADCAST_MAX_ROWS = 2_000_000

@@ -223,7 +223,7 @@ def approx_chart_reach(spark, sf_dir):
 
 
 def approx_top_tracks(spark, sf_dir, k: int = 20):
-    return sketches.approx_top_tracks(_models(spark, sf_dir).fact, k)
+    return sketches.top_tracks(_models(spark, sf_dir).fact, k)
 
 
 # --- audits ------------------------------------------------------------------

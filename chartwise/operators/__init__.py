@@ -1,7 +1,6 @@
 """Reusable table operators built from DataFrame primitives."""
 
 from chartwise.operators.materialize import materialize
-from chartwise.operators.sized_join import broadcast_if_small
 from chartwise.operators.topk import top_k_per_group
 
-__all__ = ["broadcast_if_small", "materialize", "top_k_per_group"]
+__all__ = ["materialize", "top_k_per_group"]

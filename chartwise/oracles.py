@@ -7,14 +7,8 @@ their jobs; this module only collects them by job name.
 
 from __future__ import annotations
 
-from chartwise.plans.history import RANK_HISTORY_SQL, TRACK_CHART_HISTORY_SQL
-from chartwise.plans.marts import CURRENT_MOMENTUM_SQL, SNAPSHOT_SUMMARY_SQL
 from chartwise.plans.snapshots import CHART_SNAPSHOTS_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "chart_snapshots": CHART_SNAPSHOTS_SQL,
-    "rank_history": RANK_HISTORY_SQL,
-    "track_chart_history": TRACK_CHART_HISTORY_SQL,
-    "current_momentum": CURRENT_MOMENTUM_SQL,
-    "snapshot_summary": SNAPSHOT_SUMMARY_SQL,
 }

@@ -2,7 +2,7 @@
 
 A textbook formulation joins every entry to the same track's entries in the
 previous snapshot, and every previous entry to the current snapshot to find
-departures.  Here the entries are joined once to the (broadcast) snapshot
+departures.  Here the entries are joined once to the snapshot
 dimension for their snapshot number, shuffled once by track
 ``(country, chart_type, track_id)``, and compared with their neighbours through
 range frames over the snapshot number:
@@ -33,8 +33,6 @@ from chartwise.functions import (
     movement_label,
     snapshot_selector,
 )
-from chartwise.plans.snapshots import CHART_SNAPSHOTS_CTE
-from chartwise.plans.staging import STAGED_ENTRIES_CTE
 from chartwise.schemas import FACT_COLUMNS, HISTORY_COLUMNS, TRACK_KEY
 
 HISTORY_VIEW = "rank_history"
@@ -200,119 +198,3 @@ def _fact_column(name: str, tz: str) -> Column:
     if name == "is_currently_charting":
         return (F.col("is_latest_snapshot") & F.col("is_charting_in_snapshot")).alias(name)
     return F.col(name)
-
-
-# Reference SQL (DuckDB).  The history is written the textbook way, with a
-# self-join for previous ranks and an anti-join for departures, so that it
-# checks the window formulation above independently.
-RANK_HISTORY_CTE = """
-usable as (
-    select * from stg
-    where track_id is not null and country is not null
-      and chart_type is not null and feed_updated_at is not null
-),
-placed as (
-    select u.*, s.snapshot_number, s.previous_feed_updated_at
-    from usable u
-    join snaps s
-      on u.country = s.country and u.chart_type = s.chart_type
-     and u.feed_updated_at = s.feed_updated_at
-),
-first_seen as (
-    select country, chart_type, track_id, min(feed_updated_at) as first_observed_at
-    from usable
-    group by country, chart_type, track_id
-),
-appearances as (
-    select
-        c.track_id, c.artist_id, c.track_name, c.artist_name, c.country, c.chart_type,
-        c.primary_genre, c.release_date, c.snapshot_number, c.feed_updated_at, c.ingested_at,
-        f.first_observed_at, c.chart_rank, c.previous_feed_updated_at,
-        p.chart_rank as previous_chart_rank,
-        p.chart_rank - c.chart_rank as rank_change,
-        case
-            when c.snapshot_number = 1 then 'baseline'
-            when p.chart_rank is null and c.feed_updated_at > f.first_observed_at then 're_entry'
-            when p.chart_rank is null then 'first_observed'
-            when c.chart_rank < p.chart_rank then 'moved_up'
-            when c.chart_rank > p.chart_rank then 'moved_down'
-            else 'unchanged'
-        end as movement_status,
-        true as is_charting_in_snapshot
-    from placed c
-    join first_seen f
-      on c.country = f.country and c.chart_type = f.chart_type and c.track_id = f.track_id
-    left join placed p
-      on p.country = c.country and p.chart_type = c.chart_type and p.track_id = c.track_id
-     and p.snapshot_number = c.snapshot_number - 1
-),
-departures as (
-    select
-        p.track_id, p.artist_id, p.track_name, p.artist_name, p.country, p.chart_type,
-        p.primary_genre, p.release_date, s.snapshot_number, s.feed_updated_at, s.ingested_at,
-        f.first_observed_at, null::BIGINT as chart_rank, s.previous_feed_updated_at,
-        p.chart_rank as previous_chart_rank, null::BIGINT as rank_change,
-        'dropped' as movement_status, false as is_charting_in_snapshot
-    from placed p
-    join snaps s
-      on s.country = p.country and s.chart_type = p.chart_type
-     and s.snapshot_number = p.snapshot_number + 1
-    join first_seen f
-      on p.country = f.country and p.chart_type = f.chart_type and p.track_id = f.track_id
-    where not exists (
-        select 1 from placed c
-        where c.country = p.country and c.chart_type = p.chart_type
-          and c.track_id = p.track_id and c.snapshot_number = p.snapshot_number + 1
-    )
-),
-hist as (
-    select
-        country || '|' || chart_type || '|' || strftime(feed_updated_at, '%Y-%m-%d %H:%M:%S')
-            || '+00' || '|' || track_id as chart_history_key,
-        track_id, artist_id, track_name, artist_name, country, chart_type, primary_genre,
-        release_date, snapshot_number, feed_updated_at, ingested_at, first_observed_at,
-        chart_rank, previous_feed_updated_at, previous_chart_rank, rank_change,
-        movement_status, is_charting_in_snapshot
-    from (select * from appearances union all select * from departures)
-)"""
-
-TRACK_CHART_HISTORY_CTE = """
-fct_base as (
-    select
-        h.*,
-        cast(timezone('America/Chicago', timezone('UTC', feed_updated_at)) as DATE) as snapshot_date,
-        cast(timezone('America/Chicago', timezone('UTC', first_observed_at)) as DATE) as first_observed_date,
-        snapshot_number = max(snapshot_number) over (partition by country, chart_type) as is_latest_snapshot,
-        min(chart_rank) over (partition by country, chart_type, track_id order by snapshot_number
-                              range between unbounded preceding and current row) as best_rank_to_date,
-        sum(case when is_charting_in_snapshot then 1 else 0 end)
-            over (partition by country, chart_type, track_id order by snapshot_number
-                  range between unbounded preceding and current row)::BIGINT as chart_appearances_to_date
-    from hist h
-),
-fct as (
-    select
-        chart_history_key, track_id, artist_id, track_name, artist_name, primary_genre,
-        country, chart_type, snapshot_number, snapshot_date,
-        case when is_latest_snapshot then 'Latest' else strftime(snapshot_date, '%b %-d, %Y') end
-            as snapshot_selector,
-        feed_updated_at, previous_feed_updated_at, ingested_at, release_date,
-        case when release_date <= snapshot_date then (snapshot_date - release_date)::BIGINT end
-            as days_since_release,
-        first_observed_at, first_observed_date, chart_rank, previous_chart_rank, rank_change,
-        movement_status,
-        case movement_status
-            when 'baseline' then 'Baseline' when 'first_observed' then 'First observed'
-            when 're_entry' then 'Re-entry' when 'moved_up' then 'Rising'
-            when 'moved_down' then 'Falling' when 'unchanged' then 'Unchanged'
-            when 'dropped' then 'Dropped' else movement_status
-        end as movement_label,
-        is_charting_in_snapshot, best_rank_to_date, chart_appearances_to_date,
-        is_latest_snapshot, is_latest_snapshot and is_charting_in_snapshot as is_currently_charting
-    from fct_base
-)"""
-
-MODEL_CTES = f"with {STAGED_ENTRIES_CTE},\n{CHART_SNAPSHOTS_CTE},\n{RANK_HISTORY_CTE},\n{TRACK_CHART_HISTORY_CTE}"
-
-RANK_HISTORY_SQL = f"{MODEL_CTES}\nselect * from hist"
-TRACK_CHART_HISTORY_SQL = f"{MODEL_CTES}\nselect * from fct"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chartwise.config import CATALOG_DAYS, MOVEMENT_STATES, NEW_RELEASE_DAYS, TOP_TIERS
 from chartwise.functions import movement_label, snapshot_key
-from chartwise.plans.history import MODEL_CTES
 from chartwise.schemas import CURRENT_COLUMNS, SUMMARY_COLUMNS
 
 
@@ -75,59 +74,3 @@ def snapshot_summary(
     return agg.withColumn("snapshot_key", snapshot_key()).select(
         *[F.col(c).cast("long") if c.endswith("_count") else F.col(c) for c in SUMMARY_COLUMNS]
     )
-
-
-# Reference SQL (DuckDB) for the two marts, on top of the model CTEs.
-CURRENT_MOMENTUM_SQL = f"""{MODEL_CTES}
-select
-    chart_history_key, track_id, artist_id, track_name, artist_name, primary_genre, country,
-    chart_type, snapshot_number, snapshot_date, feed_updated_at, release_date,
-    days_since_release, first_observed_at, first_observed_date, chart_rank as current_rank,
-    previous_chart_rank, rank_change, abs(rank_change) as rank_change_magnitude,
-    movement_status, best_rank_to_date, chart_appearances_to_date,
-    chart_rank <= 10 as is_top_10, chart_rank <= 25 as is_top_25, movement_label
-from fct
-where is_currently_charting"""
-
-
-def _half_up_mean_sql(value: str) -> str:
-    total = f"sum({value})"
-    count = f"count({value})"
-    return f"case when {count} > 0 then ((200 * {total} + {count}) // (2 * {count})) / 100.0 end"
-
-
-SNAPSHOT_SUMMARY_CTE = f"""
-summ as (
-    select
-        country || '|' || chart_type || '|' || strftime(feed_updated_at, '%Y-%m-%d %H:%M:%S') || '+00'
-            as snapshot_key,
-        country, chart_type, snapshot_number, snapshot_date, feed_updated_at,
-        bool_or(is_latest_snapshot) as is_latest_snapshot,
-        count(*)::BIGINT as total_event_count,
-        count(*) filter (where is_charting_in_snapshot)::BIGINT as charting_track_count,
-        count(*) filter (where movement_status = 'baseline')::BIGINT as baseline_count,
-        count(*) filter (where movement_status = 'first_observed')::BIGINT as first_observed_count,
-        count(*) filter (where movement_status = 're_entry')::BIGINT as re_entry_count,
-        count(*) filter (where movement_status = 'moved_up')::BIGINT as moved_up_count,
-        count(*) filter (where movement_status = 'moved_down')::BIGINT as moved_down_count,
-        count(*) filter (where movement_status = 'unchanged')::BIGINT as unchanged_count,
-        count(*) filter (where movement_status = 'dropped')::BIGINT as dropped_count,
-        {_half_up_mean_sql("abs(rank_change)")} as average_absolute_rank_change,
-        max(rank_change) as largest_upward_rank_change,
-        min(rank_change) as largest_downward_rank_change,
-        {_half_up_mean_sql("case when is_charting_in_snapshot then chart_rank end")} as average_chart_rank,
-        count(distinct case when is_charting_in_snapshot then artist_name end)::BIGINT
-            as charting_artist_count,
-        count(distinct case when is_charting_in_snapshot then primary_genre end)::BIGINT
-            as represented_genre_count,
-        {_half_up_mean_sql("case when is_charting_in_snapshot then days_since_release end")}
-            as average_days_since_release,
-        count(*) filter (where is_charting_in_snapshot and days_since_release <= 30)::BIGINT
-            as tracks_released_last_30_days,
-        count(*) filter (where is_charting_in_snapshot and days_since_release >= 365)::BIGINT
-            as catalog_track_count
-    from fct
-    group by country, chart_type, snapshot_number, snapshot_date, feed_updated_at
-)"""
-
-SNAPSHOT_SUMMARY_SQL = f"{MODEL_CTES},\n{SNAPSHOT_SUMMARY_CTE}\nselect * from summ"

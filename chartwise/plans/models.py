@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from chartwise.config import REPORTING_TZ, SNAPSHOT_BROADCAST_MAX_ROWS
+from chartwise.config import REPORTING_TZ
 from chartwise.operators import materialize
 from chartwise.plans.history import HISTORY_VIEW, history_events, rank_history, track_chart_history
 from chartwise.plans.marts import current_momentum, snapshot_summary
@@ -30,12 +30,10 @@ class ChartModels:
         raw: DataFrame,
         tz: str = REPORTING_TZ,
         loaded_at: dt.datetime | None = None,
-        max_broadcast_rows: int = SNAPSHOT_BROADCAST_MAX_ROWS,
     ):
         self.raw = raw
         self.tz = tz
         self.loaded_at = loaded_at
-        self.max_broadcast_rows = max_broadcast_rows
         self._fact_override: DataFrame | None = None
 
     @cached_property
@@ -44,7 +42,7 @@ class ChartModels:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return materialized_dimension(self.entries, self.max_broadcast_rows)
+        return materialized_dimension(self.entries)
 
     @cached_property
     def snapshots(self) -> DataFrame:

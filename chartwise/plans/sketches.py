@@ -7,18 +7,16 @@ the sketch parameters, not by the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwise.schemas import CHART_KEY
+from chartwise.schemas import CHART_KEY, TRACK_KEY
 
 # Relative standard deviation of the HyperLogLog++ distinct counts (1%: the
 # 5% tolerance of the distinct-count reports is five standard deviations).
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: the rank error is at most 1/accuracy of the events.
 QUANTILE_ACCURACY = 10_000
-# Items tracked by the frequent-items sketch of the heavy-hitter report.
-TOP_K_TRACKED = 10_000
 
 
 def _charting(fact: DataFrame) -> DataFrame:
@@ -57,25 +55,21 @@ def approx_chart_reach(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     )
 
 
-def approx_top_tracks(fact: DataFrame, k: int = 20, tracked: int = TOP_K_TRACKED) -> DataFrame:
-    """The k tracks charting in the most (chart, snapshot) pairs, from a frequent-items sketch.
+def top_tracks(fact: DataFrame, k: int = 20) -> DataFrame:
+    """The k tracks charting in the most (chart, snapshot) pairs, ties by track id.
 
-    Appearances are first made distinct per (chart, snapshot, track), which
-    the fact's track partitioning satisfies without a shuffle; the sketch then
-    tracks at most ``tracked`` items per task and is merged into one.
+    Snapshots are counted per chart and track on the fact's own partitioning, so
+    only one small row per chart and track is shuffled.  Counts are exact.
     """
     appearances = (
         _charting(fact)
         .where(F.col("track_id").isNotNull())
-        .select("country", "chart_type", "track_id", "snapshot_number")
-        .distinct()
-    )
-    top = appearances.agg(
-        F.expr(f"approx_top_k(track_id, {int(k)}, {int(tracked)})").alias("top")
-    )
-    items = top.select(F.posexplode("top").alias("pos", "item"))
-    return items.select(
-        (F.col("pos") + 1).cast("long").alias("position"),
-        F.col("item.item").alias("track_id"),
-        F.col("item.count").cast("long").alias("appearances"),
+        .groupBy(*TRACK_KEY)
+        .agg(F.count_distinct("snapshot_number").alias("n"))
+        .groupBy("track_id")
+        .agg(F.sum("n").alias("appearances"))
     )
+    order = (F.desc("appearances"), F.asc("track_id"))
+    top = appearances.orderBy(*order).limit(k)
+    position = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return top.select(position.alias("position"), "track_id", "appearances")

@@ -4,8 +4,8 @@ The snapshot table is small next to the entries (one row per chart per
 collected feed), so it is aggregated with map-side partial aggregation and
 numbered with a window per chart.  The *dimension* variant carries what the
 rank history needs from the neighbouring snapshots; it is written to the shared
-checkpoint folder and then joined to the entry scan, broadcast when its
-measured size allows.
+checkpoint folder and then joined to the entry scan.  Spark knows the written
+table's size and broadcasts it only below its own threshold.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwise.config import SNAPSHOT_BROADCAST_MAX_ROWS
-from chartwise.operators import broadcast_if_small, materialize
+from chartwise.operators import materialize
 from chartwise.plans.staging import STAGED_ENTRIES_CTE
 from chartwise.schemas import CHART_KEY, SNAPSHOT_COLUMNS
 
@@ -73,12 +72,9 @@ def snapshot_dimension(entries: DataFrame) -> DataFrame:
     )
 
 
-def materialized_dimension(
-    entries: DataFrame, max_broadcast_rows: int = SNAPSHOT_BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """The snapshot dimension written to the checkpoint folder, broadcast-hinted if small."""
-    dim = materialize(snapshot_dimension(entries), "snapshot-dimension")
-    return broadcast_if_small(dim, max_broadcast_rows)
+def materialized_dimension(entries: DataFrame) -> DataFrame:
+    """The snapshot dimension written to the checkpoint folder, so its size is known to the planner."""
+    return materialize(snapshot_dimension(entries), "snapshot-dimension")
 
 
 def chart_snapshots(entries_or_dimension: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from chartwise.plans import loading
+from chartwise.plans import loading, sketches
 from chartwise.sources import feeds
+from chartwise.sources.jsonl import parse_entry_lines
 from chartwise.sources.tables import RawTable, read_table, table_path
 
 
@@ -16,6 +17,7 @@ def test_validate_verdicts(spark, odd_dir):
         ("landing/us/t/c_20250101T000000Z.json", '{"feed": {"results": [{"id": "1"'),
         ("landing/us/t/d_20250101T000000Z.json", "{}"),
         ("landing/us/t/e_20250101T000000Z.json", '{"feed": {"results": []}}'),
+        ("landing/us/t/g_20250101T000000Z.json", '{"feed": {"results": [{"id": "1"}]}} <html>'),
         ("landing/us/t/f_20250101T000000Z.json", '{"feed": {"updated": "x", "results": [{"id": "1"}]}}'),
     ]
     landed = spark.createDataFrame(docs, "landed_path string, payload string").withColumn(
@@ -26,6 +28,7 @@ def test_validate_verdicts(spark, odd_dir):
         "a": ("not_json", None),
         "b": ("not_json", None),
         "c": ("not_json", None),
+        "g": ("not_json", None),
         "d": ("no_results", None),
         "e": ("no_results", 0),
         "f": ("accepted", 1),
@@ -50,11 +53,39 @@ def test_load_guard_and_rerun(spark, odd_dir, tmp_path):
     assert raw.count() == before + added
 
 
-def test_parse_entry_lines_keeps_order(spark, odd_dir):
-    from chartwise.sources.jsonl import parse_entry_lines
+def test_parse_entry_lines(spark):
+    # Made-up lines for the test, most of them damaged on purpose.
+    lines = {
+        1: '{"rank": 7, "track_id": "a", "source_file": "other.jsonl"}',
+        2: '{"rank": 2.0, "track_id": "b"}',
+        3: '{"rank": "3", "track_id": "c"}',
+        4: '{"rank": 4.5, "track_id": "d"}',
+        5: '{"rank": 5} trailing',
+        6: '{"rank": 6}{"rank": 7}',
+        7: '{"rank": 7, "track_id": "x", "extra": 1, "extra": 2}',
+        8: '{"rank": 8, "track_',
+        9: "[1]",
+        10: '{"rank": null, "track_name": "\\u00e9"}',
+        11: " \t",
+    }
+    table = spark.createDataFrame([("f.jsonl", n, x) for n, x in lines.items()], "source_file string, line_number long, line string")
+    parsed = parse_entry_lines(table)
+    assert len(set(parsed.columns)) == len(parsed.columns) == 20
+    got = {r.line_number: (r.valid, r["rank"], r.track_id) for r in parsed.collect()}
+    bad = (False, None, None)
+    assert got == {
+        1: (True, 7, "a"), 2: (True, 2, "b"), 3: bad, 4: bad, 5: bad, 6: bad,
+        7: (True, 7, "x"), 8: bad, 9: bad, 10: (True, None, None),
+    }
+    assert {r.source_file for r in parsed.collect()} == {"f.jsonl"}
+
 
-    parsed = parse_entry_lines(read_table(spark, odd_dir, "entry_batches"))
-    bad = parsed.where(~F.col("valid"))
-    assert bad.where(F.col("ingested_at").isNotNull()).count() == 0
-    total = read_table(spark, odd_dir, "entry_batches").where(F.trim("line") != "").count()
-    assert parsed.count() <= total
+def test_top_tracks_counts_all(spark):
+    """Many tracks that are equally frequent still give k rows."""
+    tracks = spark.range(30_000).select(
+        F.lit("us").alias("country"), F.lit("songs").alias("chart_type"), F.lit(True).alias("is_charting_in_snapshot"),
+        F.format_string("t%05d", "id").alias("track_id"), F.explode(F.array(*map(F.lit, (1, 2, 2)))).alias("snapshot_number"),
+    )
+    more = tracks.where("track_id = 't00042'").withColumn("chart_type", F.lit("albums"))
+    top = [tuple(r) for r in sketches.top_tracks(tracks.union(more), 3).collect()]
+    assert top == [(1, "t00042", 4), (2, "t00000", 2), (3, "t00001", 2)]

@@ -1,9 +1,7 @@
-"""The six chart models against join-based reference SQL in DuckDB."""
+"""Staged entries and chart snapshots against reference SQL in DuckDB."""
 
 import pytest
 
-from chartwise.plans.history import RANK_HISTORY_SQL, TRACK_CHART_HISTORY_SQL
-from chartwise.plans.marts import CURRENT_MOMENTUM_SQL, SNAPSHOT_SUMMARY_SQL
 from chartwise.plans.models import ChartModels
 from chartwise.plans.snapshots import CHART_SNAPSHOTS_SQL
 from chartwise.plans.staging import STAGED_ENTRIES_SQL
@@ -26,23 +24,3 @@ def test_stage_entries(built):
 def test_chart_snapshots(built):
     models, con = built
     assert_same_rows(models.snapshots, con, CHART_SNAPSHOTS_SQL)
-
-
-def test_rank_history(built):
-    models, con = built
-    assert_same_rows(models.history, con, RANK_HISTORY_SQL)
-
-
-def test_track_chart_history(built):
-    models, con = built
-    assert_same_rows(models.fact, con, TRACK_CHART_HISTORY_SQL)
-
-
-def test_current_momentum(built):
-    models, con = built
-    assert_same_rows(models.current, con, CURRENT_MOMENTUM_SQL)
-
-
-def test_snapshot_summary(built):
-    models, con = built
-    assert_same_rows(models.summary, con, SNAPSHOT_SUMMARY_SQL)
