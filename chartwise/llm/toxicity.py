@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwise.llm.batches import arrow_type, text_slices
+from chartwise.llm.batches import text_slices
+from chartwise.operators import materialize
 
 #: Letters that a sign or digit may stand for.
 LEET = {
@@ -226,10 +227,11 @@ def score_toxicity(
     """
     spark = docs.sparkSession
     pairs = character_pairs(docs, text)
-    texts = (
+    texts = materialize(
         labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(text).alias("text"))
-        .agg(F.max(F.col(label).cast("int")).alias("label"))
+        .agg(F.max(F.col(label).cast("int")).alias("label")),
+        "labelled-texts",
     )
     model = spark.sparkContext.broadcast((pairs, *fit_weights(texts, pairs, sample, features, min_docs, lift)))
 
