@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from chartwise import session as _session
 from chartwise.config import REPORTING_TZ
@@ -137,6 +138,10 @@ def chart_turnover(spark, sf_dir):
     return analytics.chart_turnover(m.summary, m.fact)
 
 
+def chart_lifecycle_summary(spark, sf_dir):
+    return analytics.chart_lifecycle_summary(_models(spark, sf_dir).snapshots)
+
+
 def artist_concentration(spark, sf_dir):
     return analytics.artist_concentration(_models(spark, sf_dir).fact)
 
@@ -356,10 +361,10 @@ def archive_feeds(spark, sf_dir, archive: str | None = None):
     rows = feeds.archive_rows(read_table(spark, sf_dir, LANDED))
     try:
         existing = spark.read.parquet(target).select("source_file")
-        existing.schema
         rows = rows.join(existing, "source_file", "left_anti")
-    except Exception:
-        pass
+    except AnalysisException as exc:  # the first run finds no archive
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
@@ -419,11 +424,11 @@ def build_chart_models(spark, sf_dir):
     return pipeline.build_chart_models(read_table(spark, sf_dir, RAW), _workspace(spark, "build"))
 
 
-def refresh_chart_marts(spark, sf_dir):
-    """Landed feeds to checked marts under the once-per-day guard."""
+def refresh_chart_marts(spark, sf_dir, strict: bool = False):
+    """Landed feeds to checked marts; ``strict`` fails unless new marts are published."""
     from chartwise.plans import pipeline
 
     _session.prepare(spark)
     return pipeline.refresh_chart_marts(
-        read_table(spark, sf_dir, LANDED), _raw_table(spark, sf_dir), _workspace(spark, "refresh")
+        read_table(spark, sf_dir, LANDED), _raw_table(spark, sf_dir), _workspace(spark, "refresh"), strict=strict
     )

@@ -22,6 +22,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartwise.config import REPORTING_TZ
+from chartwise.functions import local_date
 from chartwise.operators import top_k_per_group
 from chartwise.schemas import CHART_KEY, TRACK_KEY
 
@@ -336,6 +338,35 @@ def chart_turnover(summary: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def chart_lifecycle_summary(snapshots: DataFrame, tz: str = REPORTING_TZ) -> DataFrame:
+    """Collection health of every chart: its span of days, snapshots per week and missed days."""
+    days = snapshots.dropna(subset=[*CHART_KEY, "feed_updated_at"]).withColumn(
+        "day", local_date("feed_updated_at", tz)
+    )
+    span = (F.datediff("last_day", "first_day") + 1).cast("long")
+    return (
+        days.groupBy(*CHART_KEY)
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count(F.lit(1)).alias("snapshots"),
+            _distinct_count("day").alias("collected_days"),
+        )
+        .withColumn("span_days", span)
+        .withColumn("missed_days", F.col("span_days") - F.col("collected_days"))
+        .select(
+            *CHART_KEY,
+            "first_day",
+            "last_day",
+            "span_days",
+            "snapshots",
+            "missed_days",
+            (F.col("snapshots") * 7 / F.col("span_days")).alias("snapshots_per_week"),
+            (F.col("missed_days") / F.col("span_days")).alias("missed_share"),
+        )
+    )
+
+
 # --- per artist --------------------------------------------------------------
 
 
@@ -513,12 +544,9 @@ def compare_two_snapshots(
 ) -> DataFrame:
     """One chart on two reporting days: tracks on both or one, and their rank change.
 
-    Only the chosen chart's entries are read (the chart filter is pushed to the
-    scan); each day picks the chart's latest snapshot of that local date.
+    Only the chosen chart's entries are compared; each day picks the chart's
+    latest snapshot of that local date.
     """
-    from chartwise.config import REPORTING_TZ
-    from chartwise.functions import local_date
-
     zone = tz or REPORTING_TZ
     chart = entries.where(
         (F.col("country") == F.lit(country)) & (F.col("chart_type") == F.lit(chart_type))

@@ -48,7 +48,7 @@ def build_chart_models(
 
 
 def refresh_chart_marts(
-    landed: DataFrame, raw: RawTable, warehouse: str, tz: str = REPORTING_TZ
+    landed: DataFrame, raw: RawTable, warehouse: str, tz: str = REPORTING_TZ, strict: bool = False
 ) -> DataFrame:
     """Landed feeds to checked marts, loading each chart at most once per local day.
 
@@ -57,7 +57,10 @@ def refresh_chart_marts(
     from the whole raw table into a staging folder and checked; the published
     marts under ``<warehouse>/marts`` are replaced only when every check
     passes.  A rebuild that fails (a malformed feed time) leaves them as they
-    were.  Returns one row per landed document.
+    were.  ``<warehouse>/build_outcome`` says which of ``published``,
+    ``checks_failed`` and ``rebuild_failed`` it was, the last with its cause;
+    with ``strict`` any but the first ends the job in failure.  Returns one row
+    per landed document.
     """
     verdicts = materialize(feeds.validate_landed_feeds(landed), "refresh-verdicts")
     rows = feeds.flatten_feeds(landed, ingested_at=feeds.stamp_ingested_at())
@@ -78,14 +81,18 @@ def refresh_chart_marts(
     )
     out = materialize(out, "refresh-report", f"{warehouse}/load_report")
     staging = f"{warehouse}/staging"
+    spark, cause = landed.sparkSession, None
     try:
         checks = build_chart_models(raw.read(), staging, tz, fail_on_checks=False)
-        passed = checks.where(~F.col("passed")).count() == 0
-    except Exception as exc:  # the rebuild failed: keep the published marts
+        outcome = "checks_failed" if checks.where(~F.col("passed")).count() else "published"
+    except Exception as exc:  # whatever stopped the rebuild is written as its cause
         log.warning("chart model rebuild failed; published marts unchanged: %s", exc)
-        passed = False
-    if passed:
-        spark = landed.sparkSession
+        outcome, cause = "rebuild_failed", str(exc)
+    if outcome == "published":
         for name in MARTS:
             materialize(spark.read.parquet(f"{staging}/marts/{name}"), name, f"{warehouse}/marts/{name}")
+    status = spark.createDataFrame([(outcome, cause)], "outcome string, cause string")
+    status.write.mode("overwrite").parquet(f"{warehouse}/build_outcome")
+    if strict and outcome != "published":
+        raise RuntimeError(f"chart marts not published: {outcome}; see {warehouse}/build_outcome")
     return out

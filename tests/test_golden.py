@@ -8,6 +8,7 @@ import datetime as dt
 
 import pytest
 
+from chartwise.plans import analytics
 from chartwise.plans.models import ChartModels
 from chartwise.schemas import RAW_SCHEMA
 
@@ -107,6 +108,13 @@ def test_golden_summary(models):
     assert got == sorted(EXPECTED_SUMMARY)
 
 
+def test_golden_lifecycle(models):
+    row = analytics.chart_lifecycle_summary(models.snapshots).collect()
+    assert [tuple(r) for r in row] == [
+        ("us", "most-played-songs", dt.date(2024, 3, 1), dt.date(2024, 3, 6), 6, 4, 2, 28 / 6, 2 / 6)
+    ]
+
+
 def test_late_snapshot_renumbers(spark):
     """An older snapshot arriving later is slotted in and later ones renumbered."""
     raw = golden_raw(spark)

@@ -1,8 +1,10 @@
 """Feed validation, the load guard and its rerun law, on the given tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from chartwise.plans import loading, sketches
+from chartwise import jobs
+from chartwise.plans import loading, pipeline, sketches
 from chartwise.sources import feeds
 from chartwise.sources.jsonl import parse_entry_lines
 from chartwise.sources.tables import RawTable, read_table, table_path
@@ -89,3 +91,26 @@ def test_top_tracks_counts_all(spark):
     more = tracks.where("track_id = 't00042'").withColumn("chart_type", F.lit("albums"))
     top = [tuple(r) for r in sketches.top_tracks(tracks.union(more), 3).collect()]
     assert top == [(1, "t00042", 4), (2, "t00000", 2), (3, "t00001", 2)]
+
+
+def test_refresh_reports_a_failed_rebuild(spark, tmp_path):
+    # A made-up feed whose update time is damaged on purpose.
+    payload = '{"feed": {"updated": "x", "country": "us", "results": [{"id": "1"}]}}'
+    landed = spark.createDataFrame(
+        [("landing/us/t/a_20250101T000000Z.json", payload)], "landed_path string, payload string"
+    ).withColumn("landed_at", F.current_timestamp())
+    raw = RawTable(spark, None, str(tmp_path / "appended"))
+    report = pipeline.refresh_chart_marts(landed, raw, str(tmp_path / "warehouse")).collect()
+    assert [(r.verdict, r.loaded, r.rows_added) for r in report] == [("accepted", True, 1)]
+    outcome = spark.read.parquet(str(tmp_path / "warehouse/build_outcome")).first()
+    assert outcome.outcome == "rebuild_failed" and outcome.cause
+    assert not (tmp_path / "warehouse/marts").exists()
+    with pytest.raises(RuntimeError, match="rebuild_failed"):
+        pipeline.refresh_chart_marts(landed, raw, str(tmp_path / "warehouse"), strict=True)
+    assert raw.count() == 1
+
+
+def test_archive_rerun_adds_nothing(spark, odd_dir, tmp_path):
+    first = jobs.archive_feeds(spark, odd_dir, str(tmp_path / "archive")).count()
+    assert first > 0
+    assert jobs.archive_feeds(spark, odd_dir, str(tmp_path / "archive")).count() == first
