@@ -13,14 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from chartwise import session as _session
 from chartwise.config import REPORTING_TZ
 from chartwise.functions import local_date
-from chartwise.plans import analytics, audits, quality, reports, sketches
+from chartwise.plans import analytics, audits, quality, reports, sketches, trends
 from chartwise.plans.models import ChartModels
-from chartwise.sources.tables import publish_table, read_table
+from chartwise.sources.tables import publish_table, read_if_written, read_table
 
 RAW = "raw_chart_entries"
 
@@ -60,22 +59,22 @@ def rank_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table("rank_history")
 
 
-def track_chart_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fact, written as a table replaced in full."""
+def track_chart_history(spark: SparkSession, sf_dir: str, marts: str | None = None) -> DataFrame:
+    """The fact, written as a table replaced in full, in the folder ``marts`` if given."""
     m = _models(spark, sf_dir)
-    return publish_table(m.fact, f"{_workspace(spark, 'marts')}/track_chart_history")
+    return publish_table(m.fact, f"{marts or _workspace(spark, 'marts')}/track_chart_history")
 
 
-def current_momentum(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current-momentum mart, written as a table replaced in full."""
+def current_momentum(spark: SparkSession, sf_dir: str, marts: str | None = None) -> DataFrame:
+    """The current-momentum mart, written as a table replaced in full, in the folder ``marts`` if given."""
     m = _models(spark, sf_dir)
-    return publish_table(m.current, f"{_workspace(spark, 'marts')}/current_momentum")
+    return publish_table(m.current, f"{marts or _workspace(spark, 'marts')}/current_momentum")
 
 
-def snapshot_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The snapshot summary mart, written as a table replaced in full."""
+def snapshot_summary(spark: SparkSession, sf_dir: str, marts: str | None = None) -> DataFrame:
+    """The snapshot summary mart, written as a table replaced in full, in the folder ``marts`` if given."""
     m = _models(spark, sf_dir)
-    return publish_table(m.summary, f"{_workspace(spark, 'marts')}/snapshot_summary")
+    return publish_table(m.summary, f"{marts or _workspace(spark, 'marts')}/snapshot_summary")
 
 
 # --- quality -----------------------------------------------------------------
@@ -212,6 +211,26 @@ def compare_two_snapshots(
     return analytics.compare_two_snapshots(m.entries, country, chart_type, str(date_a), str(date_b))
 
 
+# --- trends over longer spans ------------------------------------------------
+
+
+def weekly_charts(spark, sf_dir):
+    return trends.weekly_charts(_models(spark, sf_dir).fact)
+
+
+def artist_rank_trajectory(spark, sf_dir):
+    m = _models(spark, sf_dir)
+    return trends.artist_rank_trajectory(m.fact, m.snapshots)
+
+
+def chart_survival_curve(spark, sf_dir):
+    return trends.chart_survival_curve(_models(spark, sf_dir).fact)
+
+
+def storefront_lead_lag(spark, sf_dir):
+    return trends.storefront_lead_lag(_models(spark, sf_dir).fact)
+
+
 # --- sketches ----------------------------------------------------------------
 
 
@@ -331,25 +350,26 @@ def normalize_feed_files(spark, sf_dir):
 
 
 def normalize_latest_feed(spark, sf_dir, pattern: str = "chart_*.json"):
-    """Flatten only the newest landed file matching ``pattern``; no match or a rejected file fails."""
+    """Flatten only the newest accepted file matching ``pattern``; fails if there is none.
+
+    Newer matching files that were passed over as rejected are listed in the
+    ``passed_over`` table beside the rows.
+    """
     from chartwise.operators import materialize
     from chartwise.sources import feeds
     from chartwise.schemas import RAW_SCHEMA
 
     _session.prepare(spark)
-    newest = materialize(
-        feeds.with_verdict(feeds.latest_landed(read_table(spark, sf_dir, LANDED), pattern)),
-        "latest-feed",
-    )
-    chosen = newest.select("landed_path", "verdict").collect()
-    if not chosen:
-        raise ValueError(f"no landed feed matches {pattern!r}")
-    if chosen[0]["verdict"] != feeds.ACCEPTED:
-        raise ValueError(f"newest feed {chosen[0]['landed_path']} is {chosen[0]['verdict']}")
-    rows = feeds.flatten_feeds(newest.drop("verdict", "result_count"))
-    out = f"{_workspace(spark, 'normalized-latest')}/entries"
-    feeds.write_jsonl(rows, out, per_document=False)
-    return spark.read.schema(RAW_SCHEMA).json(out)
+    ws = _workspace(spark, "normalized-latest")
+    judged = feeds.matching_feeds(read_table(spark, sf_dir, LANDED), pattern)
+    newest = materialize(feeds.latest_accepted(judged), "latest-feed")
+    chosen = newest.select("landed_at", "landed_path").first()
+    if chosen is None:
+        raise ValueError(f"no accepted feed matches {pattern!r}")
+    newer = F.struct("landed_at", "landed_path") > F.struct(F.lit(chosen["landed_at"]), F.lit(chosen["landed_path"]))
+    publish_table(judged.where(newer).select("landed_path", "landed_at", "verdict"), f"{ws}/passed_over")
+    feeds.write_jsonl(feeds.flatten_feeds(newest.drop("verdict", "result_count")), f"{ws}/entries", per_document=False)
+    return spark.read.schema(RAW_SCHEMA).json(f"{ws}/entries")
 
 
 def archive_feeds(spark, sf_dir, archive: str | None = None):
@@ -359,12 +379,9 @@ def archive_feeds(spark, sf_dir, archive: str | None = None):
     _session.prepare(spark)
     target = archive or f"{_workspace(spark, 'archive')}/feed_archive"
     rows = feeds.archive_rows(read_table(spark, sf_dir, LANDED))
-    try:
-        existing = spark.read.parquet(target).select("source_file")
-        rows = rows.join(existing, "source_file", "left_anti")
-    except AnalysisException as exc:  # the first run finds no archive
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
+    existing = read_if_written(spark, target)
+    if existing is not None:
+        rows = rows.join(existing.select("source_file"), "source_file", "left_anti")
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
@@ -413,22 +430,65 @@ def backfill_replay(spark, sf_dir):
     )
 
 
+# --- streams -----------------------------------------------------------------
+
+
+def stream_feed_ingest(spark, sf_dir, files_per_trigger: int = 1000):
+    """Land the feed documents as files and ingest them as a stream; returns the appended rows."""
+    from chartwise.sources.landing import land_texts
+    from chartwise.streaming import feed_ingest
+
+    _session.prepare(spark)
+    ws = _workspace(spark, "stream-feeds")
+    land_texts(read_table(spark, sf_dir, LANDED), "landed_path", "payload", f"{ws}/landing")
+    return feed_ingest.stream_feed_ingest(_raw_table(spark, sf_dir), f"{ws}/landing", ws, files_per_trigger)
+
+
+def stream_batch_load(spark, sf_dir, files_per_trigger: int = 1000):
+    """Land the JSON-lines batches as files and load them as a stream; returns one report row per file."""
+    from chartwise.sources.landing import land_lines
+    from chartwise.streaming import batch_load
+
+    _session.prepare(spark)
+    ws = _workspace(spark, "stream-batches")
+    land_lines(read_table(spark, sf_dir, BATCHES), f"{ws}/landing")
+    return batch_load.stream_batch_load(_raw_table(spark, sf_dir), f"{ws}/landing", ws, files_per_trigger)
+
+
+def incremental_history_refresh(spark, sf_dir, arrivals: int = 4):
+    """Let the raw rows arrive in ``arrivals`` parts by ingestion time and keep the fact current."""
+    from chartwise.streaming import history_refresh
+
+    _session.prepare(spark)
+    ws = _workspace(spark, "stream-history")
+    raw = read_table(spark, sf_dir, RAW)
+    raw.repartitionByRange(arrivals, "ingested_at").write.parquet(f"{ws}/arriving")
+    return history_refresh.incremental_history_refresh(
+        spark, f"{ws}/arriving", f"{ws}/accumulated", f"{ws}/fact", f"{ws}/checkpoint"
+    )
+
+
 # --- end-to-end --------------------------------------------------------------
 
 
-def build_chart_models(spark, sf_dir):
-    """Rebuild, publish and check all models; fails when a check fails (report written first)."""
+def build_chart_models(spark, sf_dir, strict: bool = False, warehouse: str | None = None):
+    """Rebuild, publish and check all models; ``strict`` fails when a check fails (report written first)."""
     from chartwise.plans import pipeline
 
     _session.prepare(spark)
-    return pipeline.build_chart_models(read_table(spark, sf_dir, RAW), _workspace(spark, "build"))
+    target = warehouse or _workspace(spark, "build")
+    return pipeline.build_chart_models(read_table(spark, sf_dir, RAW), target, strict=strict)
 
 
-def refresh_chart_marts(spark, sf_dir, strict: bool = False):
-    """Landed feeds to checked marts; ``strict`` fails unless new marts are published."""
+def refresh_chart_marts(spark, sf_dir, strict: bool = False, warehouse: str | None = None):
+    """Landed feeds to checked marts in ``warehouse``; ``strict`` fails unless new marts are published.
+
+    Loaded rows are kept in ``warehouse`` too, so a later run adds none of them again.
+    """
     from chartwise.plans import pipeline
+    from chartwise.sources.tables import RawTable, table_path
 
     _session.prepare(spark)
-    return pipeline.refresh_chart_marts(
-        read_table(spark, sf_dir, LANDED), _raw_table(spark, sf_dir), _workspace(spark, "refresh"), strict=strict
-    )
+    target = warehouse or _workspace(spark, "refresh")
+    raw = RawTable(spark, table_path(sf_dir, RAW), f"{target}/raw_appended")
+    return pipeline.refresh_chart_marts(read_table(spark, sf_dir, LANDED), raw, target, strict=strict)

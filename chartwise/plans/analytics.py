@@ -161,8 +161,8 @@ def longest_charting_tracks(fact: DataFrame, k: int = 10) -> DataFrame:
 def track_timeline(fact: DataFrame, track_id: str) -> DataFrame:
     """Full history of one track in every chart, drops included.
 
-    The filter is on a partition key of every window of the history, so
-    Catalyst pushes it down to the entry scan.
+    The filter is on a partition key of every window of the history, so it
+    runs before the shuffle.
     """
     return (
         fact.where(F.col("track_id") == F.lit(track_id))
@@ -185,44 +185,49 @@ def track_timeline(fact: DataFrame, track_id: str) -> DataFrame:
 # --- per snapshot ------------------------------------------------------------
 
 
-def _snapshot_track_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SNAPSHOT_KEY).agg(F.count_distinct("track_id").alias("snapshot_tracks"))
+def _tracks_per_group(fact: DataFrame, group: str) -> DataFrame:
+    """Tracks and best rank per snapshot and ``group`` value, and the snapshot's tracks in all.
 
-
-def artist_snapshot_presence(fact: DataFrame) -> DataFrame:
-    """Tracks, best rank and chart share of each artist in every snapshot."""
-    rows = _by_snapshot(
-        _charting(fact).select(*SNAPSHOT_KEY, "snapshot_date", "artist_id", "track_id", "chart_rank")
-    )
-    per_artist = (
-        rows.where(F.col("artist_id").isNotNull())
-        .groupBy(*SNAPSHOT_KEY, "artist_id")
+    A track listed under several values counts for each, but once in the total.
+    One shuffle by snapshot serves every step.
+    """
+    rows = _by_snapshot(_charting(fact).select(*SNAPSHOT_KEY, "snapshot_date", group, "track_id", "chart_rank"))
+    listed = rows.groupBy(*SNAPSHOT_KEY, "track_id", group).agg(
+        F.min("snapshot_date").alias("snapshot_date"), F.min("chart_rank").alias("rank")
+    )
+    first = F.row_number().over(Window.partitionBy(*SNAPSHOT_KEY, "track_id").orderBy(group)) == 1
+    groups = (
+        listed.withColumn("first", first)
+        .groupBy(*SNAPSHOT_KEY, group)
         .agg(
             F.min("snapshot_date").alias("snapshot_date"),
-            F.count_distinct("track_id").alias("tracks"),
-            F.min("chart_rank").alias("best_rank"),
+            F.count(F.lit(1)).alias("tracks"),
+            F.min("rank").alias("best_rank"),
+            F.count_if("first").alias("new_tracks"),
         )
     )
-    return per_artist.join(_snapshot_track_counts(rows), list(SNAPSHOT_KEY)).select(
-        *SNAPSHOT_KEY,
-        "snapshot_date",
-        "artist_id",
-        "tracks",
-        "best_rank",
-        (F.col("tracks") / F.col("snapshot_tracks")).alias("share"),
+    return groups.withColumn("snapshot_tracks", F.sum("new_tracks").over(Window.partitionBy(*SNAPSHOT_KEY)))
+
+
+def artist_snapshot_presence(fact: DataFrame) -> DataFrame:
+    """Tracks, best rank and chart share of each artist in every snapshot."""
+    return (
+        _tracks_per_group(fact, "artist_id")
+        .where(F.col("artist_id").isNotNull())
+        .select(
+            *SNAPSHOT_KEY,
+            "snapshot_date",
+            "artist_id",
+            "tracks",
+            "best_rank",
+            (F.col("tracks") / F.col("snapshot_tracks")).alias("share"),
+        )
     )
 
 
 def genre_share_by_snapshot(fact: DataFrame) -> DataFrame:
     """Tracks per primary genre (null genre its own group) and their share, per snapshot."""
-    rows = _by_snapshot(
-        _charting(fact).select(*SNAPSHOT_KEY, "snapshot_date", "primary_genre", "track_id")
-    )
-    per_genre = rows.groupBy(*SNAPSHOT_KEY, "primary_genre").agg(
-        F.min("snapshot_date").alias("snapshot_date"),
-        F.count_distinct("track_id").alias("tracks"),
-    )
-    return per_genre.join(_snapshot_track_counts(rows), list(SNAPSHOT_KEY)).select(
+    return _tracks_per_group(fact, "primary_genre").select(
         *SNAPSHOT_KEY,
         "snapshot_date",
         "primary_genre",
@@ -233,32 +238,26 @@ def genre_share_by_snapshot(fact: DataFrame) -> DataFrame:
 
 def artist_concentration(fact: DataFrame) -> DataFrame:
     """How dominated each snapshot is by its single biggest artist."""
-    rows = _by_snapshot(
-        _charting(fact).select(*SNAPSHOT_KEY, "snapshot_date", "artist_id", "track_id")
-    )
-    per_artist = rows.groupBy(*SNAPSHOT_KEY, "artist_id").agg(
-        F.count_distinct("track_id").alias("tracks")
-    )
     # Most tracks first, then the smallest id: the least (-tracks, id) among known artists.
-    top = per_artist.groupBy(*SNAPSHOT_KEY).agg(
-        F.count("artist_id").alias("distinct_artists"),
-        F.min(
-            F.when(F.col("artist_id").isNotNull(), F.struct((-F.col("tracks")).alias("neg"), "artist_id"))
-        ).alias("top"),
-    )
-    totals = rows.groupBy(*SNAPSHOT_KEY).agg(
-        F.min("snapshot_date").alias("snapshot_date"),
-        F.count_distinct("track_id").alias("charting_tracks"),
+    lead = F.when(F.col("artist_id").isNotNull(), F.struct((-F.col("tracks")).alias("neg"), "artist_id"))
+    snapshots = (
+        _tracks_per_group(fact, "artist_id")
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            F.min("snapshot_date").alias("snapshot_date"),
+            F.max("snapshot_tracks").alias("charting_tracks"),
+            F.count("artist_id").alias("distinct_artists"),
+            F.min(lead).alias("top"),
+        )
     )
-    joined = totals.join(top, list(SNAPSHOT_KEY))
     top_tracks = -F.col("top.neg")
-    return joined.select(
+    return snapshots.select(
         *SNAPSHOT_KEY,
         "snapshot_date",
         "charting_tracks",
-        F.col("distinct_artists").cast("long").alias("distinct_artists"),
+        "distinct_artists",
         F.col("top.artist_id").alias("top_artist_id"),
-        top_tracks.cast("long").alias("top_artist_tracks"),
+        top_tracks.alias("top_artist_tracks"),
         (top_tracks / F.col("charting_tracks")).alias("top_artist_share"),
     )
 
@@ -371,21 +370,38 @@ def chart_lifecycle_summary(snapshots: DataFrame, tz: str = REPORTING_TZ) -> Dat
 
 
 def artist_career_stats(fact: DataFrame) -> DataFrame:
-    """Whole-history record of every artist across all charts and storefronts."""
-    rows = _charting(fact).where(F.col("artist_id").isNotNull())
-    number_one = F.when(
-        F.col("chart_rank") == 1, F.struct("country", "chart_type", "snapshot_number")
+    """Whole-history record of every artist across all charts and storefronts.
+
+    Each track's rows are reduced to one first, on the partitioning of the
+    fact, so the distinct counts copy tracks and not their daily rows.
+    """
+    number = F.col("snapshot_number")
+    tracks = (
+        _charting(fact)
+        .where(F.col("artist_id").isNotNull())
+        .groupBy(*TRACK_KEY, "artist_id")
+        .agg(
+            F.min("artist_name").alias("artist_name"),
+            _distinct_count(number).alias("appearances"),
+            F.min("chart_rank").alias("best_rank"),
+            F.collect_set(F.when(F.col("chart_rank") == 1, number)).alias("on_top"),
+            F.min("feed_updated_at").alias("first_at"),
+            F.max("feed_updated_at").alias("last_at"),
+        )
+        .select("*", F.posexplode_outer("on_top").alias("nth", "top_snapshot"))
     )
-    return rows.groupBy("artist_id").agg(
+    once = F.coalesce("nth", F.lit(0)) == 0
+    top = F.when(F.col("top_snapshot").isNotNull(), F.struct("country", "chart_type", "top_snapshot"))
+    return tracks.groupBy("artist_id").agg(
         F.min("artist_name").alias("artist_name"),
         F.count_distinct("track_id").alias("distinct_tracks"),
         F.count_distinct("country", "chart_type").alias("charts_reached"),
         F.count_distinct("country").alias("countries_reached"),
-        F.count_distinct("country", "chart_type", "snapshot_number", "track_id").alias("appearances"),
-        F.min("chart_rank").alias("best_rank"),
-        F.count_distinct(number_one).alias("number_one_snapshots"),
-        F.min("feed_updated_at").alias("first_charting_at"),
-        F.max("feed_updated_at").alias("last_charting_at"),
+        F.sum(F.when(once, F.col("appearances"))).alias("appearances"),
+        F.min("best_rank").alias("best_rank"),
+        F.count_distinct(top).alias("number_one_snapshots"),
+        F.min("first_at").alias("first_charting_at"),
+        F.max("last_at").alias("last_charting_at"),
     )
 
 

@@ -65,8 +65,8 @@ def snapshot_summary(
         F.max("rank_change").alias("largest_upward_rank_change"),
         F.min("rank_change").alias("largest_downward_rank_change"),
         _mean_of(F.when(charting, F.col("chart_rank"))).alias("average_chart_rank"),
-        F.count_distinct(F.when(charting, F.col("artist_name"))).alias("charting_artist_count"),
-        F.count_distinct(F.when(charting, F.col("primary_genre"))).alias("represented_genre_count"),
+        F.size(F.collect_set(F.when(charting, F.col("artist_name")))).alias("charting_artist_count"),
+        F.size(F.collect_set(F.when(charting, F.col("primary_genre")))).alias("represented_genre_count"),
         _mean_of(F.when(charting, days)).alias("average_days_since_release"),
         F.count(F.when(charting & (days <= new_days), F.lit(1))).alias("tracks_released_last_30_days"),
         F.count(F.when(charting & (days >= catalog_days), F.lit(1))).alias("catalog_track_count"),

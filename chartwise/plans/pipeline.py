@@ -24,23 +24,22 @@ class ChecksFailed(RuntimeError):
 
 
 def build_chart_models(
-    raw: DataFrame, warehouse: str, tz: str = REPORTING_TZ, fail_on_checks: bool = True
+    raw: DataFrame, warehouse: str, tz: str = REPORTING_TZ, strict: bool = False
 ) -> DataFrame:
     """Rebuild every model from the whole raw table, publish it and run the checks.
 
     Staged entries, snapshots and history are published as views; the fact,
     current and summary marts are written to ``<warehouse>/marts`` in full.
     The check report is written to ``<warehouse>/quality_report`` and returned;
-    when any check fails the job then fails.
+    with ``strict`` the job then fails when any check does.
     """
     models = ChartModels(raw, tz=tz)
     models.publish_views()
-    fact = models.materialize_fact(f"{warehouse}/marts/track_chart_history")
+    models.materialize_fact(f"{warehouse}/marts/track_chart_history")
     materialize(models.current, "current", f"{warehouse}/marts/current_momentum")
     materialize(models.summary, "summary", f"{warehouse}/marts/snapshot_summary")
     report = materialize(quality.quality_report(models), "checks", f"{warehouse}/quality_report")
-    del fact
-    if fail_on_checks:
+    if strict:
         failed = report.where(~F.col("passed")).count()
         if failed:
             raise ChecksFailed(f"{failed} of {len(quality.CHECKS)} data checks failed; see {warehouse}/quality_report")
@@ -64,12 +63,7 @@ def refresh_chart_marts(
     """
     verdicts = materialize(feeds.validate_landed_feeds(landed), "refresh-verdicts")
     rows = feeds.flatten_feeds(landed, ingested_at=feeds.stamp_ingested_at())
-    lines = rows.select(
-        "source_file",
-        F.col("rank").alias("line_number"),
-        F.to_json(F.struct(*[F.col(c) for c in rows.columns]), {"ignoreNullFields": "false"}).alias("line"),
-    )
-    report = loading.load_entry_batches(lines, raw, tz)
+    report = loading.load_entries(loading.feed_entries(rows), raw)
     out = verdicts.join(
         report.select("source_file", "loaded", "rows_added"), "source_file", "left"
     ).select(
@@ -83,7 +77,7 @@ def refresh_chart_marts(
     staging = f"{warehouse}/staging"
     spark, cause = landed.sparkSession, None
     try:
-        checks = build_chart_models(raw.read(), staging, tz, fail_on_checks=False)
+        checks = build_chart_models(raw.read(), staging, tz)
         outcome = "checks_failed" if checks.where(~F.col("passed")).count() else "published"
     except Exception as exc:  # whatever stopped the rebuild is written as its cause
         log.warning("chart model rebuild failed; published marts unchanged: %s", exc)

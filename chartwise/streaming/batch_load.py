@@ -1,89 +1,32 @@
-"""Continuous loading of JSON-lines batches under the once-per-day guard.
-
-Each landed ``.jsonl`` file is read whole and split into numbered lines.  A
-micro-batch is judged exactly as a one-shot load of its files would be,
-against the raw table as the stream started plus every file loaded by earlier
-micro-batches, so the reports equal those of loading all files at once when
-files arrive in load order.
-"""
+"""Continuous loading of JSON-lines batches under the once-per-day guard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwise.config import REPORTING_TZ
-from chartwise.functions import ingestion_date
-from chartwise.plans.loading import REPORT_COLUMNS, file_facts, judge_files, loaded_rows
-from chartwise.schemas import RAW_COLUMNS
-from chartwise.streaming.common import (
-    BATCH_ID,
-    MAX_FILE_AGE,
-    earlier_batches,
-    read_batches,
-    run_available,
-    write_batch,
-)
+from chartwise.plans.loading import REPORT_COLUMNS, REPORT_SCHEMA, parsed_lines
+from chartwise.sources.landing import FILE, landed_stream
+from chartwise.sources.tables import RawTable
+from chartwise.streaming.common import load_arrived, run_available, write_batch
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """(source_file, line_number, line) of whole-text files (file_name, value)."""
-    return files.select(
-        F.col("file_name").alias("source_file"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-    ).select("source_file", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
-
-
-def _keys(rows: DataFrame, tz: str) -> DataFrame:
-    return rows.select(
-        "country", "chart_type", ingestion_date("ingested_at", tz).alias("day")
-    ).where(F.col("country").isNotNull() & F.col("chart_type").isNotNull() & F.col("day").isNotNull())
+    """(source_file, line_number, line) of whole files."""
+    lines = files.select(F.col(FILE).alias("source_file"), F.posexplode(F.split("value", "\n")).alias("at", "line"))
+    return lines.select("source_file", (F.col("at") + 1).cast("long").alias("line_number"), "line")
 
 
-def stream_batch_load(
-    spark: SparkSession,
-    landing: str,
-    raw_keys_at_start: DataFrame,
-    rows_out: str,
-    reports_out: str,
-    checkpoint: str,
-    tz: str = REPORTING_TZ,
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Load every ``.jsonl`` file landing under ``landing``; returns all report rows.
+def stream_batch_load(raw: RawTable, landing: str, state: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Load every file that has landed and not been seen; returns the reports of all files so far.
 
-    ``raw_keys_at_start`` holds the guard keys ``(country, chart_type, day)``
-    of the raw table as the stream starts.  Loaded rows go to ``rows_out`` and
-    reports to ``reports_out``, one folder per micro-batch each.
+    ``state`` keeps the stream's progress, the parsed entries and the reports.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .option("pathGlobFilter", "*.jsonl")
-        .option("maxFilesPerTrigger", files_per_trigger or 1000)
-        .load(landing)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = file_lines(batch)
-        known = raw_keys_at_start
-        previous = earlier_batches(read_batches(spark, rows_out), batch_id)
-        if previous is not None:
-            known = known.unionByName(_keys(previous, tz))
-        facts = file_facts(lines, tz)
-        report_path = f"{reports_out.rstrip('/')}/{BATCH_ID}={batch_id}"
-        judge_files(facts, known.distinct()).write.mode("overwrite").parquet(report_path)
-        report = spark.read.parquet(report_path)
-        write_batch(loaded_rows(lines, report).select(*RAW_COLUMNS), rows_out, batch_id)
+        write_batch(parsed_lines(file_lines(batch)), f"{state}/arrived", batch_id)
 
-    run_available(files.writeStream.foreachBatch(process), checkpoint)
-    reports = read_batches(spark, reports_out)
-    if reports is None:
-        return spark.createDataFrame(
-            [],
-            "source_file string, verdict string, loaded boolean, rows_in_file bigint, rows_added bigint,"
-            " country string, chart_type string, feed_updated string, snapshot_date date",
-        )
-    return reports.select(*REPORT_COLUMNS)
+    files = landed_stream(raw.spark, landing, files_per_trigger)
+    run_available(files.writeStream.foreachBatch(process), f"{state}/checkpoint")
+    reports = load_arrived(raw, f"{state}/arrived", f"{state}/reports")
+    return raw.spark.createDataFrame([], REPORT_SCHEMA) if reports is None else reports.select(*REPORT_COLUMNS)

@@ -1,103 +1,35 @@
-"""Continuous feed ingestion: landed documents flattened and appended once.
+"""Continuous feed ingestion: landed documents are flattened and appended once.
 
-Landed files are read whole (one document per row).  Each micro-batch is
-validated and flattened with ``ingested_at`` taken from the file-name stamp;
-per guard key (raw country, chart type, local date) only the earliest file is
-appended, and only when neither the raw table as the stream started nor an
-earlier micro-batch holds the key.  A null country or chart type never
-matches, so such documents always append.
+``ingested_at`` is the time in a document's file name.  Documents pass the same
+guard as batches, so of several for one chart and local day the earliest is
+appended, whichever arrives first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwise.config import REPORTING_TZ
-from chartwise.functions import ingestion_date
-from chartwise.schemas import RAW_COLUMNS, RAW_SCHEMA
+from chartwise.plans.loading import feed_entries
 from chartwise.sources.feeds import flatten_feeds, stamp_ingested_at
-from chartwise.streaming.common import (
-    BATCH_ID,
-    MAX_FILE_AGE,
-    earlier_batches,
-    read_batches,
-    run_available,
-    write_batch,
-)
+from chartwise.sources.landing import FILE, landed_stream
+from chartwise.sources.tables import RawTable
+from chartwise.streaming.common import load_arrived, run_available, write_batch
 
-_KEY = ("country", "chart_type", "day")
 
+def stream_feed_ingest(raw: RawTable, landing: str, state: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Ingest every document that has landed and not been seen; returns all rows appended so far.
 
-def _keys(rows: DataFrame, tz: str) -> DataFrame:
-    return (
-        rows.select("country", "chart_type", ingestion_date("ingested_at", tz).alias("day"))
-        .where(F.col("country").isNotNull() & F.col("chart_type").isNotNull() & F.col("day").isNotNull())
-        .distinct()
-    )
-
-
-def guarded_documents(rows: DataFrame, known_keys: DataFrame, tz: str = REPORTING_TZ) -> DataFrame:
-    """Rows of the documents that pass the guard: first file per key, key not yet known."""
-    firsts = rows.where(F.col("rank") == 1).select(
-        "source_file",
-        "country",
-        "chart_type",
-        "ingested_at",
-        ingestion_date("ingested_at", tz).alias("day"),
-    )
-    keyed = firsts.where(
-        F.col("country").isNotNull() & F.col("chart_type").isNotNull() & F.col("day").isNotNull()
-    )
-    order = Window.partitionBy(*_KEY).orderBy(F.col("ingested_at"), F.col("source_file"))
-    winners = (
-        keyed.withColumn("n", F.row_number().over(order))
-        .where(F.col("n") == 1)
-        .join(known_keys, list(_KEY), "left_anti")
-        .select("source_file")
-    )
-    unkeyed = firsts.where(
-        F.col("country").isNull() | F.col("chart_type").isNull() | F.col("day").isNull()
-    ).select("source_file")
-    return rows.join(winners.unionByName(unkeyed), "source_file", "left_semi")
-
-
-def stream_feed_ingest(
-    spark: SparkSession,
-    landing: str,
-    raw_at_start: DataFrame,
-    output: str,
-    checkpoint: str,
-    tz: str = REPORTING_TZ,
-) -> DataFrame:
-    """Ingest every landed feed under ``landing``; returns the rows appended so far.
-
-    ``landing`` holds ``<country>/<chart_type>/<file>.json`` documents;
-    ``output`` receives the appended raw rows, one folder per micro-batch.
+    Rejected documents are skipped.  ``state`` keeps the stream's progress,
+    the flattened entries and the reports.
     """
-    start_keys = _keys(raw_at_start, tz)
-    docs = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .load(landing)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("payload"))
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.select(
-            F.regexp_replace("file_path", "^file:", "").alias("landed_path"), "payload"
-        )
-        rows = flatten_feeds(landed, ingested_at=stamp_ingested_at())
-        known = start_keys
-        previous = earlier_batches(read_batches(spark, output), batch_id)
-        if previous is not None:
-            known = known.unionByName(_keys(previous, tz)).distinct()
-        write_batch(guarded_documents(rows, known, tz).select(*RAW_COLUMNS), output, batch_id)
-
-    run_available(docs.writeStream.foreachBatch(process), checkpoint)
-    appended = read_batches(spark, output)
-    if appended is None:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    return appended.drop(BATCH_ID).select(*RAW_COLUMNS)
+        landed = batch.select(F.col(FILE).alias("landed_path"), F.col("value").alias("payload"))
+        entries = feed_entries(flatten_feeds(landed, ingested_at=stamp_ingested_at()))
+        write_batch(entries, f"{state}/arrived", batch_id)
+
+    files = landed_stream(raw.spark, landing, files_per_trigger)
+    run_available(files.writeStream.foreachBatch(process), f"{state}/checkpoint")
+    load_arrived(raw, f"{state}/arrived", f"{state}/reports")
+    return raw.appended()
