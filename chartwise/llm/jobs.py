@@ -115,7 +115,7 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from three of four folds of the labels."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(fold("doc_id", 4) != 2)
-    return toxicity.score_toxicity(docs, docs.join(labels, "doc_id")).select(
+    return toxicity.score_toxicity(docs, toxicity.labelled_documents(docs, labels)).select(
         "doc_id",
         F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
         "score",

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.llm.batches import text_slices
+from chartwise.llm.hash_filter import may_occur
 from chartwise.operators import materialize
 
 #: Letters that a sign or digit may stand for.
@@ -181,9 +182,10 @@ def fit_weights(
                 [part.column("label"), pa.array(found, pa.list_(pa.int32()))], names=["label", "features"]
             )
 
-    rows = (
-        texts.orderBy(F.xxhash64("text")).limit(sample).mapInArrow(present, "label int, features array<int>").collect()
-    )
+    # The texts with the smallest hashes, found by their hashes alone, are read where they lie.
+    order = F.xxhash64("text")
+    last = texts.select(order.alias("at")).orderBy("at").limit(sample).agg(F.max("at")).first()[0]
+    rows = texts.filter(order <= last).mapInArrow(present, "label int, features array<int>").collect()
     return _logistic(rows, chosen, intercept)
 
 
@@ -205,6 +207,12 @@ def _logistic(rows, chosen, intercept: float) -> tuple[dict[str, float], float]:
     return {row["feature"]: float(w) for row, w in zip(chosen, weights, strict=True) if abs(w) > 1e-3}, float(bias)
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` joined with their labels; the texts of most others are left out before the shuffle."""
+    hashes = labels.select(F.xxhash64(key).alias("hash"))
+    return docs.filter(may_occur(hashes, "hash", F.xxhash64(key))).join(labels, key)
+
+
 def score_toxicity(
     docs: DataFrame,
     labelled: DataFrame,

@@ -38,7 +38,7 @@ def _with_row(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the limit by a model learned from all labels.  Texts may be null."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    labelled = toxicity.labelled_documents(docs.select("doc_id", "text"), labels)
     scored = toxicity.score_toxicity(docs, labelled)
     return scored.filter(F.col("score") < TOXIC).select(*docs.columns)
 
