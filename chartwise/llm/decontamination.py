@@ -26,11 +26,11 @@ from chartwise.llm.batches import PUNCTUATION, arrow_type, mix, text_slices, wor
 from chartwise.llm.hash_filter import hash_bitmap, marked
 from chartwise.operators import materialize
 
-#: Marked places of each mask.  An overlap of 13 words with one replaced, or of 16 with two, has a hit.
+#: Marked places of each mask.  Every overlap of 13 to 19 words has a hit.  Of 20 words with four
+#: replaced, 6 of the 3,060 ways to place these have none.
 MASKS = ("111010011", "110010111", "101110101", "111100011", "110101011")
 SPAN = 9
 MIN_WORDS = 13
-MIN_EQUAL = 0.8
 AROUND = 24
 
 
@@ -51,18 +51,23 @@ def window_hashes(words: np.ndarray) -> np.ndarray:
 def overlaps(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
     """The longest near-equal stretch of ``doc`` and ``item`` with ``doc[i + shift]`` at ``item[i]``.
 
-    A stretch begins and ends with an equal word, and every part cut off at
-    either end would have fewer than 4 of 5 words equal.  Returns its start in
-    ``item``, its length and its number of equal words.
+    A stretch begins and ends with an equal word and has at least 4 of 5 words
+    equal.  Returns its start in ``item``, its length and its number of equal words.
     """
     low, high = max(0, -shift), min(len(item), len(doc) - shift)
     if high <= low:
         return None
     equal = doc[low + shift : high + shift] == item[low:high]
+    places = np.flatnonzero(equal)
+    if not len(places):
+        return None
+    # At least 4 of 5 words are equal where the sum of 1 for equal and -4 for other words is not negative.
     gain = np.r_[0, np.cumsum(np.where(equal, 1, -4))]
-    lowest = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - lowest))
-    start = int(np.flatnonzero(gain[: end + 1] == lowest[end])[-1])
+    # The last place that ends a stretch: from there on no later one has as high a sum.
+    highest = np.maximum.accumulate(gain[places + 1][::-1])
+    last = places[len(places) - 1 - np.searchsorted(highest, gain[places])]
+    best = int(np.argmax(last - places))
+    start, end = int(places[best]), int(last[best]) + 1
     return low + start, end - start, int(equal[start:end].sum())
 
 
@@ -128,7 +133,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             zip(part.column("words"), part.column("item_words"), part.column("shift").to_pylist(), strict=True)
         ):
             best = overlaps(doc.values.to_numpy(), item.values.to_numpy(), shift)
-            if best and best[1] >= MIN_WORDS and best[2] >= MIN_EQUAL * best[1]:
+            if best and best[1] >= MIN_WORDS:
                 found.append((row, best[0] + shift, best[1], best[2]))
         rows, starts, lengths, equal = zip(*found, strict=True) if found else ((), (), (), ())
         at = pa.array(rows, pa.int64())
@@ -165,8 +170,8 @@ def find_overlaps(
     Columns: the two keys, ``start_word`` (the overlap's first word in the
     document), ``n_words`` and ``n_equal`` (how many of them are the same).  An
     overlap has at least 13 words, 4 of 5 of them equal, regardless of case and
-    ASCII punctuation.  Items with equal text
-    are searched once, under their smallest key.  Null and empty texts, and
+    ASCII punctuation, and begins and ends with an equal one.  Items with equal
+    text are searched once, under their smallest key.  Null and empty texts, and
     items of fewer than 13 words, overlap with nothing; documents with repeated
     or null keys are each reported.
     """

@@ -191,6 +191,24 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.find_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_benchmark_passages_with_replaced_words(spark):
+    rng = random.Random(9)
+    items, texts = [], []
+    for n in range(13, 21):
+        for place in range(1, n - 1):
+            words = [f"i{len(items)}w{i}" for i in range(n)]
+            items.append(" ".join(words))
+            words[place] = "other"
+            if n >= 16:
+                words[1 + (place + 4) % (n - 2)] = "another"
+            texts.append(f"{sentence(rng, 30)} {' '.join(words)} {sentence(rng, 30)}")
+    benchmark = spark.createDataFrame([*enumerate(items, 1)], "item_id long, text string")
+    found = decontamination.find_overlaps(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start_word, r.n_words, r.n_equal) for r in found} == {
+        (i, i, 30, len(t.split()), len(t.split()) - 1 - (len(t.split()) >= 16)) for i, t in enumerate(items, 1)
+    }
+
+
 def test_disguised_words_are_restored():
     size = len(toxicity.LETTERS) + 1
     pairs = np.ones((size, size))
