@@ -7,6 +7,10 @@ stand for, which makes a lattice, and the Viterbi algorithm finds the path that
 a character language model together with the channel's costs finds likeliest.
 Words without any sign of disguise have one path only and stay as they are.
 
+Among letters set apart every gap is part of the lattice too: a word may go on or
+end there.  Letter pairs alone cannot tell where, so that a path may also spell
+words known from the labelled texts, at the cost of how rare they are.
+
 The restored words are then scored by a logistic classifier on words and word
 beginnings.  Which of these say anything is counted over all labelled documents;
 the weights are fitted on a bounded sample of them.
@@ -36,6 +40,8 @@ LEET = {
 LETTERS = "abcdefghijklmnopqrstuvwxyzàâäáãçéèêëíîïñóôöúùûüß"
 #: Natural logarithms of the channel: a letter shown as itself, as another sign, or once more.
 KEPT, REPLACED, REPEATED = np.log(0.9), np.log(0.05), np.log(0.05)
+#: Natural logarithm of the chance that a word is none of the known ones.
+UNKNOWN = np.log(0.01)
 
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 APART = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|])(?:[ .\-_*/](?:[^\W_]|[@$!|])){2,}(?!\S)")
@@ -48,10 +54,15 @@ _CODE = {c: i + 1 for i, c in enumerate(LETTERS)}
 
 
 class Restorer:
-    """Decodes disguised words under a character language model (log-probabilities of letter pairs)."""
+    """Decodes disguised words under a character language model (log-probabilities of letter pairs).
+
+    ``lexicon`` has the log-probabilities of known words.
+    """
 
-    def __init__(self, pairs: np.ndarray):
+    def __init__(self, pairs: np.ndarray, lexicon: dict[str, float] | None = None):
         self.pairs = pairs.tolist()
+        self.lexicon = lexicon or {}
+        self.beginnings = {w[:n] for w in self.lexicon for n in range(1, len(w) + 1)}
         self.known: dict[str, str] = {}
 
     def decode(self, word: str) -> str:
@@ -72,6 +83,52 @@ class Restorer:
             best = step
         return max((s + self.pairs[c][0], t) for s, c, t in best.values())[1]
 
+    def decode_apart(self, run: str) -> list[str]:
+        """The likeliest words behind letters set apart, each gap being dropped or the end of a word.
+
+        A path spells a known word or, letter by letter, an unknown one of at most MAX_WORD letters.
+        """
+        # The best path that ends a word here: its log-probability and its words, as (words before, last word).
+        ended: tuple[float, tuple | None] = (0.0, None)
+        # (spells a known word, its letters so far or the last letter) -> log-probability, letters, words before
+        best: dict[tuple[bool, str], tuple[float, str, tuple | None]] = {}
+        for shown in run:
+            options = [(shown, KEPT)] if shown in _CODE else [(c, REPLACED) for c in LEET.get(shown, "")]
+            if not options:
+                continue
+            step: dict[tuple[bool, str], tuple[float, str, tuple | None]] = {}
+
+            def offer(known: bool, score: float, text: str, before: tuple | None, step=step) -> None:
+                state = (known, text if known else text[-1])
+                if state not in step or score > step[state][0]:
+                    step[state] = (score, text, before)
+
+            for letter, cost in options:
+                code = _CODE[letter]
+                offer(False, ended[0] + cost + UNKNOWN + self.pairs[0][code], letter, ended[1])
+                if letter in self.beginnings:
+                    offer(True, ended[0] + cost, letter, ended[1])
+                for (known, _), (score, text, before) in best.items():
+                    if text[-1] == letter:
+                        offer(known, score + REPEATED, text, before)
+                    if known and text + letter in self.beginnings:
+                        offer(True, score + cost, text + letter, before)
+                    elif not known and len(text) < MAX_WORD:
+                        offer(False, score + cost + self.pairs[_CODE[text[-1]]][code], text + letter, before)
+            best = step
+            ended = max(
+                (
+                    (score + (self.lexicon.get(text, -np.inf) if known else self.pairs[_CODE[text[-1]]][0]), (before, text))
+                    for (known, _), (score, text, before) in best.items()
+                ),
+                key=lambda path: path[0],
+            )
+        words, path = [], ended[1]
+        while path:
+            path, word = path
+            words.append(word)
+        return words[::-1]
+
     def word(self, raw: str) -> str:
         """A word in lower case without the signs around it, restored if it looks disguised."""
         found = self.known.get(raw)
@@ -86,14 +143,11 @@ class Restorer:
         return found
 
     def words(self, text: str | None) -> set[str]:
-        """The distinct restored words of a text, letters set apart being joined as well."""
+        """The distinct restored words of a text, with those behind letters set apart."""
         text = text or ""
         out = {self.word(w) for w in set(TOKEN.findall(text))}
-        for run in APART.findall(text):
-            joined = re.sub(r"[ .\-_/*]", "", run).lower()
-            # A long run of single letters is cut into stretches that overlap by half.
-            for i in range(0, max(1, len(joined) - MAX_WORD // 2), MAX_WORD // 2):
-                out.add(self.decode(joined[i : i + MAX_WORD]))
+        for run in set(APART.findall(text)):
+            out.update(self.decode_apart(run[::2].lower()))
         out.discard("")
         return out
 
@@ -127,14 +181,35 @@ def character_pairs(docs: DataFrame, text: str) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
+def common_words(texts: DataFrame, most: int = 50_000) -> dict[str, float]:
+    """Log-probabilities of the words that most texts have, as they are written."""
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")))
+    counted = (
+        texts.select(words.alias("word"))
+        .select(F.btrim("word", F.lit(EDGES)).alias("word"))
+        .filter(F.col("word").rlike(f"^[{LETTERS}]{{1,{MAX_WORD}}}$"))
+        .groupBy("word")
+        .agg(F.count("*").alias("n"))
+    )
+    rows = counted.orderBy(F.desc("n"), "word").limit(most).collect()
+    total = sum(row["n"] for row in rows)
+    return {row["word"]: float(np.log(row["n"] / total)) for row in rows}
+
+
 def fit_weights(
-    texts: DataFrame, pairs: np.ndarray, sample: int, features: int, min_docs: int, lift: float
+    texts: DataFrame,
+    pairs: np.ndarray,
+    lexicon: dict[str, float],
+    sample: int,
+    features: int,
+    min_docs: int,
+    lift: float,
 ) -> tuple[dict[str, float], float]:
     """Weights of telling features and the intercept, from distinct labelled texts (``text``, ``label``)."""
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+    shared = texts.sparkSession.sparkContext.broadcast((pairs, lexicon))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, seen = Restorer(shared.value), (Counter(), Counter())
+        tool, seen = Restorer(*shared.value), (Counter(), Counter())
 
         def flush():
             names = list(seen[0].keys() | seen[1].keys())
@@ -172,7 +247,7 @@ def fit_weights(
     known = texts.sparkSession.sparkContext.broadcast(index)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, at = Restorer(shared.value), known.value
+        tool, at = Restorer(*shared.value), known.value
         for part in text_slices(batches, "text"):
             found = [
                 sorted({at[f] for w in tool.words(t) for f in word_features(w) if f in at})
@@ -241,12 +316,17 @@ def score_toxicity(
         .agg(F.max(F.col(label).cast("int")).alias("label")),
         "labelled-texts",
     )
-    model = spark.sparkContext.broadcast((pairs, *fit_weights(texts, pairs, sample, features, min_docs, lift)))
+    lexicon = common_words(texts)
+    weights, bias = fit_weights(texts, pairs, lexicon, sample, features, min_docs, lift)
+    # Telling words are known however rare they are.
+    rarest = min(lexicon.values(), default=0.0)
+    lexicon = {f[1:]: rarest for f in weights if f.startswith("=")} | lexicon
+    model = spark.sparkContext.broadcast((pairs, lexicon, weights, bias))
 
     @F.pandas_udf("double")
     def score(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs, weights, bias = model.value
-        tool = Restorer(pairs)
+        pairs, lexicon, weights, bias = model.value
+        tool = Restorer(pairs, lexicon)
         for part in column:
             margins = [
                 bias + sum(weights.get(f, 0.0) for f in {f for w in tool.words(t) for f in word_features(w)})

@@ -221,6 +221,20 @@ def test_disguised_words_are_restored():
     assert tool.words(None) == tool.words(" ") == set()
 
 
+def test_letters_set_apart_are_parted_into_words():
+    size = len(toxicity.LETTERS) + 1
+    counts = {"a": 300, "you": 200, "are": 200, "what": 90, "moron": 3, "jerk": 3, "idiot": 3, "such": 60, "an": 80}
+    lexicon = {word: np.log(n / sum(counts.values())) for word, n in counts.items()}
+    tool = toxicity.Restorer(np.full((size, size), -np.log(size)), lexicon)
+    # Made-up disguises of insults.
+    assert tool.words("you are a m o r o n") >= {"you", "are", "a", "moron"}
+    assert tool.words("what a j e r k") >= {"a", "jerk"}
+    assert tool.words("y o u i d i o t") >= {"you", "idiot"}
+    assert tool.words("y.o.u a r e s u c h a n 1 d 1 0 t") >= {"you", "are", "such", "an", "idiot"}
+    assert tool.decode_apart("zorgon") == ["zorgon"]
+    assert sum(map(len, tool.decode_apart("xq" * 5000))) == 10000
+
+
 def test_toxicity_separates_labelled_texts(spark, texts):
     rng = random.Random(2)
     # Made-up insults for the test.
