@@ -4,7 +4,9 @@ A few plain statistics of each text are turned into a vector.  For every
 language and source the minimum-covariance-determinant method estimates the
 centre and the covariance of that vector from the most central part of the
 documents, so that the junk to be found does not widen the estimate.  Documents
-far from the centre by Mahalanobis distance are rejected.
+far from the centre by Mahalanobis distance are rejected.  A source with too few
+documents for an estimate of its own is judged by that of its language, and a
+language with too few by that of the whole corpus.
 
 The estimate follows the usual concentration steps: start from medians, take
 the ``core`` share of documents nearest to the centre, estimate centre and
@@ -130,7 +132,14 @@ def _factor(groups: DataFrame, floors: list[float], widen: float) -> DataFrame:
 def central_estimates(
     points: DataFrame, by: list[str], x: list[str], floors: list[float], core: float = 0.75, steps: int = 3
 ) -> DataFrame:
-    """Centre ``m_i`` and Cholesky factor ``l_i_j`` of each group by concentration steps."""
+    """Centre ``m_i`` and Cholesky factor ``l_i_j`` of each group by concentration steps.
+
+    Without grouping columns all points are one group.
+    """
+
+    def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return rows.join(groups, by) if by else rows.crossJoin(F.broadcast(groups))
+
     p = len(x)
     medians = [F.percentile_approx(c, 0.5, 1000).alias(f"m_{i}") for i, c in enumerate(x)]
     spread = [
@@ -147,9 +156,10 @@ def central_estimates(
     # The core of a normal sample has a smaller covariance than the whole sample.
     widen = 1.0 / core**0.5
     for _ in range(steps):
-        near = points.join(groups, by).select(*by, "n_group", *x, _distance(x))
-        edge = near.groupBy(*by).agg(F.percentile_approx("_d2", core, 1000).alias("_edge"))
-        inside = near.join(edge, by).filter("_d2 <= _edge")
+        near = with_groups(points, groups).select(*by, "n_group", *x, _distance(x))
+        # Written out, so that its true size lets the join go without dealing out the points by group.
+        edge = materialize(near.groupBy(*by).agg(F.percentile_approx("_d2", core, 1000).alias("_edge")), "edges")
+        inside = with_groups(near, edge).filter("_d2 <= _edge")
         groups = inside.groupBy(*by).agg(
             F.first("n_group").alias("n_group"),
             *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(x)],
@@ -159,6 +169,31 @@ def central_estimates(
     return groups
 
 
+def nearest_estimates(
+    points: DataFrame, by: list[str], x: list[str], floors: list[float], core: float, min_group: int
+) -> DataFrame:
+    """Estimates for each group: its own, or that of the smallest wider group with ``min_group`` points.
+
+    Wider groups leave out the last grouping columns one by one.  The whole of
+    the points is the widest and serves at any size.
+    """
+    found = central_estimates(points, by, x, floors, core)
+    enough = F.col("n_group") >= min_group
+    chosen, small = found.filter(enough), found.filter(~enough).select(*by)
+    for n in range(len(by) - 1, -1, -1):
+        if small.isEmpty():
+            break
+        wider = by[:n]
+        if wider:
+            inside = points.join(F.broadcast(small.select(*wider).distinct()), wider, "left_semi")
+            found = central_estimates(inside, wider, x, floors, core)
+            chosen = chosen.unionByName(small.join(found.filter(enough), wider))
+            small = small.join(found.filter(~enough), wider, "left_semi")
+        else:
+            chosen = chosen.unionByName(small.crossJoin(central_estimates(points, [], x, floors, core)))
+    return chosen
+
+
 def quality_verdicts(
     docs: DataFrame,
     key: str = "doc_id",
@@ -173,9 +208,10 @@ def quality_verdicts(
     ``base_failed`` marks texts of fewer than 50 words and texts in which more
     than half of the words lie in repeated three-word windows.  The centre of a
     group is estimated from the documents that pass.  Groups with fewer than
-    ``min_group`` of them are judged by the base rules only, and have a null
-    distance.  Nulls in the grouping columns form groups of their own; a null
-    text counts as empty.
+    ``min_group`` of them are judged by the estimate of the wider group without
+    the last column of ``by``, and so on up to that of all documents.  Documents
+    that fail have a null distance.  Nulls in the grouping columns form groups of
+    their own; a null text counts as empty.
     """
     groups = [f"_by{i}" for i in range(len(by))]
     stats = docs.select(
@@ -190,9 +226,7 @@ def quality_verdicts(
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     x = list(VECTOR)
     points = stats.withColumns(_vector()).withColumn("base_failed", failed)
-    centres = central_estimates(
-        points.filter("not base_failed"), groups, x, list(VECTOR.values()), core
-    ).filter(F.col("n_group") >= min_group)
+    centres = nearest_estimates(points.filter("not base_failed"), groups, x, list(VECTOR.values()), core, min_group)
     distance = F.when(~F.col("base_failed"), _distance(x)).alias("distance")
     judged = points.join(centres, groups, "left").select(key, *BASE, "base_failed", distance)
     far = F.coalesce(F.col("distance") > max_distance, F.lit(False))

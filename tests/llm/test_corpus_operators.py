@@ -119,6 +119,23 @@ def test_quality_statistics_and_outliers(spark, texts):
     assert outliers.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_outliers_of_small_groups(spark):
+    rng = random.Random(7)
+    plain = [sentence(rng, rng.randrange(80, 160)) for _ in range(60)]
+    junk = ["".join(f"{w}%%%### " for w in text.split()) for text in plain[:3]]
+    # 40 texts of one source, and 20 of as many sources in the same and in another language.
+    groups = [("en", "s")] * 40 + [("en" if i % 2 else "de", f"s{i}") for i in range(20)]
+    rows = [(i, t, *g) for i, (t, g) in enumerate(zip(plain, groups, strict=True))]
+    rows += [(100, junk[0], "en", "s1"), (101, junk[1], "de", "s0"), (102, junk[2], None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in outliers.quality_verdicts(docs).collect()}
+    assert len(got) == 63 and all(r.distance is not None for r in got.values())
+    assert not any(got[i].kept or got[i].base_failed for i in (100, 101, 102))
+    assert sum(got[i].kept for i in range(60)) >= 57
+    few = outliers.quality_verdicts(docs.filter("doc_id < 10 or doc_id = 102")).collect()
+    assert [r.doc_id for r in few if not r.kept] == [102]
+
+
 def groups_by_brute_force(texts):
     sets = []
     for t in texts:
