@@ -2,7 +2,8 @@
 
 A page becomes a sequence of text blocks.  A linear classifier weighs what is
 known about each block by itself: the elements that enclose it, the names of
-their classes, its length and its share of link text.  Its result becomes the
+their classes, its length and its share of link text.  Boilerplate stays
+boilerplate however many content elements are around or inside it.  The result becomes the
 capacity of the block's edge to one of two terminals, content or boilerplate.
 Edges between neighbouring blocks and between blocks of one parent element make
 it costly to label blocks apart that stand together.  The minimum cut, found by
@@ -50,6 +51,8 @@ NAME_WEIGHTS = {
     "social toolbar pagination pager login signup search widget masthead complementary contentinfo",
     2.0: "article content entry post story body text main",
 }
+#: Elements whose names tell the layout of the whole page (``has-sidebar``), so that they tell no boilerplate.
+WHOLE_PAGE = {"html", "body"}
 NAMES = {name: weight for weight, names in NAME_WEIGHTS.items() for name in names.split()}
 HEADER_OUTSIDE_ARTICLE = -9.0
 WORD_WEIGHT, LINK_WEIGHT, BIAS = 0.6, -4.0, -1.5
@@ -65,6 +68,8 @@ class Block:
 
 @dataclass
 class _Element:
+    """An open element.  Its weight is negative exactly if it is or lies in boilerplate."""
+
     name: str
     number: int
     weight: float
@@ -110,12 +115,23 @@ class _Blocks(HTMLParser):
         above = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         found = [NAMES[w] for w in re.split(r"[^a-z]+", named) if w in NAMES]
-        weight = ELEMENT_WEIGHTS.get(tag, 0.0) + (min(found) if found and min(found) < 0 else max(found, default=0.0))
+        if tag in WHOLE_PAGE:
+            found = [weight for weight in found if weight > 0]
         article = above.article or tag in ("article", "main")
+        own = ELEMENT_WEIGHTS.get(tag, 0.0)
         if tag == "header" and not article:
-            weight += HEADER_OUTSIDE_ARTICLE
+            own = HEADER_OUTSIDE_ARTICLE
+        against = min([own, *found])
+        # A page has one main element, which is content whatever the elements around it are named.
+        around = 0.0 if tag == "main" else above.weight
+        if around < 0:
+            weight = around
+        elif against < 0:
+            weight = against
+        else:
+            weight = around + own + max(found, default=0.0)
         self.opened += 1
-        self.open.append(_Element(tag, self.opened, above.weight + weight, article, above.unseen or tag in UNSEEN))
+        self.open.append(_Element(tag, self.opened, weight, article, above.unseen or tag in UNSEEN))
 
     def _close_implied(self, tag):
         if self.open[-1].name == "p":

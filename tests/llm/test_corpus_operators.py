@@ -334,6 +334,17 @@ def test_main_text(spark):
     assert got[2] == got[3] == ("", 0) and got[1][1] == len(got[1][0])
 
 
+@pytest.mark.parametrize("part", [
+    "<div class=ad>{}</div>", "<aside>{}</aside>", "<form>{}</form>", "<div class='cookie notice'><p>{}</p></div>",
+    "<div id=comments><article class=post><div class=content><p>{}</p></div></article></div>",
+])
+def test_boilerplate_inside_nested_content(part):
+    other = part.format("Buy these wonderful things today, they are cheaper than they have ever been.")
+    page = f"""<body class="post has-sidebar"><div class="page with-sidebar"><main id=main><article class=post>
+        <div class=entry-content><p>The first paragraph of the text.</p>{other}<p>The last one.</p></div></article></main>"""
+    assert main_text.main_text(page) == "The first paragraph of the text.\n\nThe last one."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(60):
