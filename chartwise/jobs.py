@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartwise import session as _session
 from chartwise.config import REPORTING_TZ
 from chartwise.functions import local_date
-from chartwise.plans import analytics, audits, quality, reports, sketches, trends
+from chartwise.plans import analytics, audits, quality, reports, restatements, sketches, trends
 from chartwise.plans.models import ChartModels
 from chartwise.sources.tables import publish_table, read_if_written, read_table
 
@@ -289,6 +289,11 @@ def late_snapshots(spark, sf_dir):
     return audits.late_snapshots(_models(spark, sf_dir).snapshots)
 
 
+def restated_events(spark, sf_dir):
+    """Movements that read differently now than when their snapshot was first loaded."""
+    return restatements.restated_events(_models(spark, sf_dir).entries)
+
+
 def snapshot_gaps(spark, sf_dir):
     return audits.snapshot_gaps(_models(spark, sf_dir).snapshots)
 
