@@ -485,6 +485,15 @@ def build_chart_models(spark, sf_dir, strict: bool = False, warehouse: str | Non
     return pipeline.build_chart_models(read_table(spark, sf_dir, RAW), target, strict=strict)
 
 
+def publish_clean_charts(spark, sf_dir, marts: str | None = None):
+    """Repair, check and publish every chart to the folder ``marts``; one row per chart says what became of it."""
+    from chartwise.plans import publishing
+    from chartwise.sources.published import PublishedMarts
+
+    target = PublishedMarts(spark, marts or _workspace(spark, "published"))
+    return publishing.publish_clean_charts(_models(spark, sf_dir).entries, target)
+
+
 def refresh_chart_marts(spark, sf_dir, strict: bool = False, warehouse: str | None = None):
     """Landed feeds to checked marts in ``warehouse``; ``strict`` fails unless new marts are published.
 

@@ -23,22 +23,28 @@ from chartwise.plans.staging import STAGED_VIEW, stage_entries
 
 
 class ChartModels:
-    """Staged entries, snapshots, history, fact, current mart and summary of one raw table."""
+    """Staged entries, snapshots, history, fact, current mart and summary of one raw table.
+
+    ``entries`` gives staged entries instead, for a caller that has already
+    cleaned or chosen them; ``raw`` is not read then.
+    """
 
     def __init__(
         self,
-        raw: DataFrame,
+        raw: DataFrame | None,
         tz: str = REPORTING_TZ,
         loaded_at: dt.datetime | None = None,
+        entries: DataFrame | None = None,
     ):
         self.raw = raw
         self.tz = tz
         self.loaded_at = loaded_at
         self._fact_override: DataFrame | None = None
+        self._entries = entries
 
     @cached_property
     def entries(self) -> DataFrame:
-        return stage_entries(self.raw, loaded_at=self.loaded_at)
+        return self._entries if self._entries is not None else stage_entries(self.raw, loaded_at=self.loaded_at)
 
     @cached_property
     def dimension(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,25 @@ from chartwise.operators import materialize
 from chartwise.plans import loading, quality
 from chartwise.plans.models import ChartModels
 from chartwise.sources import feeds
+from chartwise.sources.published import PublishedMarts
 from chartwise.sources.tables import RawTable
 
 log = logging.getLogger(__name__)
 
-MARTS = ("track_chart_history", "current_momentum", "snapshot_summary")
-
-
 class ChecksFailed(RuntimeError):
     """Raised after the check report is written when any data check fails."""
 
 
+def _build(raw: DataFrame, tz: str, path: Callable[[str], str]) -> tuple[ChartModels, DataFrame]:
+    """All models of the raw table, with the marts and the check report written where ``path`` says."""
+    models = ChartModels(raw, tz=tz)
+    models.publish_views()
+    models.materialize_fact(path("track_chart_history"))
+    materialize(models.current, "current", path("current_momentum"))
+    materialize(models.summary, "summary", path("snapshot_summary"))
+    return models, materialize(quality.quality_report(models), "checks", path("quality_report"))
+
+
 def build_chart_models(
     raw: DataFrame, warehouse: str, tz: str = REPORTING_TZ, strict: bool = False
 ) -> DataFrame:
@@ -33,12 +42,9 @@ def build_chart_models(
     The check report is written to ``<warehouse>/quality_report`` and returned;
     with ``strict`` the job then fails when any check does.
     """
-    models = ChartModels(raw, tz=tz)
-    models.publish_views()
-    models.materialize_fact(f"{warehouse}/marts/track_chart_history")
-    materialize(models.current, "current", f"{warehouse}/marts/current_momentum")
-    materialize(models.summary, "summary", f"{warehouse}/marts/snapshot_summary")
-    report = materialize(quality.quality_report(models), "checks", f"{warehouse}/quality_report")
+    _, report = _build(
+        raw, tz, lambda table: f"{warehouse}/{table}" if table == "quality_report" else f"{warehouse}/marts/{table}"
+    )
     if strict:
         failed = report.where(~F.col("passed")).count()
         if failed:
@@ -53,9 +59,9 @@ def refresh_chart_marts(
 
     Accepted documents are flattened with ``ingested_at`` from their name stamp
     and loaded as one batch each under the guard.  The models are then rebuilt
-    from the whole raw table into a staging folder and checked; the published
-    marts under ``<warehouse>/marts`` are replaced only when every check
-    passes.  A rebuild that fails (a malformed feed time) leaves them as they
+    from the whole raw table as a new version and checked; readers of the marts
+    published in ``<warehouse>/marts`` (``sources.published``) see it, all marts
+    at once, only when every check passes.  A rebuild that fails (a malformed feed time) leaves them as they
     were.  ``<warehouse>/build_outcome`` says which of ``published``,
     ``checks_failed`` and ``rebuild_failed`` it was, the last with its cause;
     with ``strict`` any but the first ends the job in failure.  Returns one row
@@ -74,17 +80,17 @@ def refresh_chart_marts(
         F.coalesce("rows_added", F.lit(0)).cast("long").alias("rows_added"),
     )
     out = materialize(out, "refresh-report", f"{warehouse}/load_report")
-    staging = f"{warehouse}/staging"
     spark, cause = landed.sparkSession, None
+    marts = PublishedMarts(spark, f"{warehouse}/marts")
+    version = marts.new_version()
     try:
-        checks = build_chart_models(raw.read(), staging, tz)
+        models, checks = _build(raw.read(), tz, lambda table: marts.path(table, version))
         outcome = "checks_failed" if checks.where(~F.col("passed")).count() else "published"
     except Exception as exc:  # whatever stopped the rebuild is written as its cause
         log.warning("chart model rebuild failed; published marts unchanged: %s", exc)
         outcome, cause = "rebuild_failed", str(exc)
     if outcome == "published":
-        for name in MARTS:
-            materialize(spark.read.parquet(f"{staging}/marts/{name}"), name, f"{warehouse}/marts/{name}")
+        marts.publish(models.fact, version)
     status = spark.createDataFrame([(outcome, cause)], "outcome string, cause string")
     status.write.mode("overwrite").parquet(f"{warehouse}/build_outcome")
     if strict and outcome != "published":

@@ -7,6 +7,7 @@ from chartwise import jobs
 from chartwise.plans import loading, pipeline, sketches
 from chartwise.sources import feeds
 from chartwise.sources.jsonl import parse_entry_lines
+from chartwise.sources.published import PublishedMarts
 from chartwise.sources.tables import RawTable, read_table, table_path
 
 
@@ -104,7 +105,7 @@ def test_refresh_reports_a_failed_rebuild(spark, tmp_path):
     assert [(r.verdict, r.loaded, r.rows_added) for r in report] == [("accepted", True, 1)]
     outcome = spark.read.parquet(str(tmp_path / "warehouse/build_outcome")).first()
     assert outcome.outcome == "rebuild_failed" and outcome.cause
-    assert not (tmp_path / "warehouse/marts").exists()
+    assert PublishedMarts(spark, str(tmp_path / "warehouse/marts")).charts() is None
     with pytest.raises(RuntimeError, match="rebuild_failed"):
         pipeline.refresh_chart_marts(landed, raw, str(tmp_path / "warehouse"), strict=True)
     assert raw.count() == 1

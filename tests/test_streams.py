@@ -10,6 +10,7 @@ from chartwise import jobs
 from chartwise.plans import loading, pipeline
 from chartwise.plans.models import ChartModels
 from chartwise.sources.landing import land_lines, land_texts
+from chartwise.sources.published import PublishedMarts
 from chartwise.sources.tables import RawTable
 from chartwise.streaming.batch_load import stream_batch_load
 from chartwise.streaming.feed_ingest import stream_feed_ingest
@@ -101,7 +102,7 @@ def test_failing_checks_leave_published_marts(spark, tmp_path):
     def refresh(landed):
         added = pipeline.refresh_chart_marts(landed, raw, warehouse).agg(F.sum("rows_added")).first()[0]
         outcome = spark.read.parquet(f"{warehouse}/build_outcome").first()["outcome"]
-        return added, outcome, spark.read.parquet(f"{warehouse}/marts/track_chart_history").count()
+        return added, outcome, PublishedMarts(spark, f"{warehouse}/marts").read("track_chart_history").count()
 
     good = feed(spark, "20240301T100000Z")
     assert refresh(good) == (1, "published", 1)
