@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from chartwise.config import REPORTING_TZ
 
-RELEASE_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
-FEED_TIME_SHAPE = r"^[A-Za-z]{3}, \d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
+# \z and not $, which also matches before a line break at the end.
+RELEASE_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)\z"
+FEED_TIME_SHAPE = r"^[A-Za-z]{3}, \d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 FEED_TIME_PATTERN = "d MMM yyyy HH:mm:ss Z"
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartwise import session as _session
 from chartwise.config import REPORTING_TZ
 from chartwise.functions import local_date
-from chartwise.plans import analytics, audits, quality, reports, restatements, sketches, trends
+from chartwise.plans import analytics, audits, forecasts, quality, reports, restatements, sketches, trends
 from chartwise.plans.models import ChartModels
 from chartwise.sources.tables import publish_table, read_if_written, read_table
 
@@ -307,6 +307,11 @@ def snapshot_balance_check(spark, sf_dir):
     return audits.snapshot_balance_check(m.summary, m.snapshots)
 
 
+def drop_forecast(spark, sf_dir):
+    """Chance of leaving the chart at the next snapshot, with a backtest."""
+    return forecasts.drop_forecast(_models(spark, sf_dir).fact)
+
+
 # --- reports -----------------------------------------------------------------
 
 
@@ -403,74 +408,82 @@ def parse_entry_lines(spark, sf_dir):
     return jsonl.parse_entry_lines(read_table(spark, sf_dir, BATCHES))
 
 
-def _raw_table(spark, sf_dir) -> "RawTable":
+def _raw_table(spark, sf_dir, warehouse: str) -> "RawTable":
     from chartwise.sources.tables import RawTable, table_path
 
-    return RawTable(spark, table_path(sf_dir, RAW), f"{_workspace(spark, 'raw')}/appended")
+    return RawTable(spark, table_path(sf_dir, RAW), f"{warehouse}/raw_appended")
+
 
+# Loading jobs keep what they appended, and streams and replays their progress,
+# in ``warehouse``.  Given the same folder again they go on from there; without
+# one, every run starts from the tables alone.
 
-def load_entry_batches(spark, sf_dir):
+
+def load_entry_batches(spark, sf_dir, warehouse: str | None = None):
     """Guarded append of every landed batch; returns one report row per file."""
     from chartwise.plans import loading
 
     _session.prepare(spark)
-    return loading.load_entry_batches(read_table(spark, sf_dir, BATCHES), _raw_table(spark, sf_dir))
+    raw = _raw_table(spark, sf_dir, warehouse or _workspace(spark, "load"))
+    return loading.load_entry_batches(read_table(spark, sf_dir, BATCHES), raw)
 
 
-def load_latest_batch(spark, sf_dir):
+def load_latest_batch(spark, sf_dir, warehouse: str | None = None):
+    """Guarded append of the newest landed batch alone."""
     from chartwise.plans import loading
 
     _session.prepare(spark)
-    return loading.load_latest_batch(read_table(spark, sf_dir, BATCHES), _raw_table(spark, sf_dir))
+    raw = _raw_table(spark, sf_dir, warehouse or _workspace(spark, "load-latest"))
+    return loading.load_latest_batch(read_table(spark, sf_dir, BATCHES), raw)
 
 
-def backfill_replay(spark, sf_dir):
+def backfill_replay(spark, sf_dir, warehouse: str | None = None):
+    """Replay the landed batches one file at a time; a stopped replay goes on where it stopped."""
     from chartwise.plans import loading
 
     _session.prepare(spark)
-    return loading.backfill_replay(
-        read_table(spark, sf_dir, BATCHES),
-        _raw_table(spark, sf_dir),
-        f"{_workspace(spark, 'replay')}/progress",
-    )
+    ws = warehouse or _workspace(spark, "replay")
+    lines = read_table(spark, sf_dir, BATCHES)
+    return loading.backfill_replay(lines, _raw_table(spark, sf_dir, ws), f"{ws}/replay_progress")
 
 
 # --- streams -----------------------------------------------------------------
 
 
-def stream_feed_ingest(spark, sf_dir, files_per_trigger: int = 1000):
+def stream_feed_ingest(spark, sf_dir, files_per_trigger: int = 1000, warehouse: str | None = None):
     """Land the feed documents as files and ingest them as a stream; returns the appended rows."""
     from chartwise.sources.landing import land_texts
     from chartwise.streaming import feed_ingest
 
     _session.prepare(spark)
-    ws = _workspace(spark, "stream-feeds")
-    land_texts(read_table(spark, sf_dir, LANDED), "landed_path", "payload", f"{ws}/landing")
-    return feed_ingest.stream_feed_ingest(_raw_table(spark, sf_dir), f"{ws}/landing", ws, files_per_trigger)
+    ws = warehouse or _workspace(spark, "stream-feeds")
+    land_texts(read_table(spark, sf_dir, LANDED), "landed_path", "payload", f"{ws}/feeds/landing")
+    raw = _raw_table(spark, sf_dir, ws)
+    return feed_ingest.stream_feed_ingest(raw, f"{ws}/feeds/landing", f"{ws}/feeds", files_per_trigger)
 
 
-def stream_batch_load(spark, sf_dir, files_per_trigger: int = 1000):
+def stream_batch_load(spark, sf_dir, files_per_trigger: int = 1000, warehouse: str | None = None):
     """Land the JSON-lines batches as files and load them as a stream; returns one report row per file."""
     from chartwise.sources.landing import land_lines
     from chartwise.streaming import batch_load
 
     _session.prepare(spark)
-    ws = _workspace(spark, "stream-batches")
-    land_lines(read_table(spark, sf_dir, BATCHES), f"{ws}/landing")
-    return batch_load.stream_batch_load(_raw_table(spark, sf_dir), f"{ws}/landing", ws, files_per_trigger)
+    ws = warehouse or _workspace(spark, "stream-batches")
+    land_lines(read_table(spark, sf_dir, BATCHES), f"{ws}/batches/landing")
+    raw = _raw_table(spark, sf_dir, ws)
+    return batch_load.stream_batch_load(raw, f"{ws}/batches/landing", f"{ws}/batches", files_per_trigger)
 
 
-def incremental_history_refresh(spark, sf_dir, arrivals: int = 4):
+def incremental_history_refresh(spark, sf_dir, arrivals: int = 4, warehouse: str | None = None):
     """Let the raw rows arrive in ``arrivals`` parts by ingestion time and keep the fact current."""
     from chartwise.streaming import history_refresh
 
     _session.prepare(spark)
-    ws = _workspace(spark, "stream-history")
-    raw = read_table(spark, sf_dir, RAW)
-    raw.repartitionByRange(arrivals, "ingested_at").write.parquet(f"{ws}/arriving")
-    return history_refresh.incremental_history_refresh(
-        spark, f"{ws}/arriving", f"{ws}/accumulated", f"{ws}/fact", f"{ws}/checkpoint"
-    )
+    ws = warehouse or _workspace(spark, "stream-history")
+    if read_if_written(spark, f"{ws}/history/arriving") is None:
+        raw = read_table(spark, sf_dir, RAW)
+        raw.repartitionByRange(arrivals, "ingested_at").write.parquet(f"{ws}/history/arriving")
+    return history_refresh.incremental_history_refresh(spark, f"{ws}/history/arriving", f"{ws}/history/state")
 
 
 # --- end-to-end --------------------------------------------------------------

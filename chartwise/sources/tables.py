@@ -28,11 +28,13 @@ APPEND_SCHEMA = StructType(
 )
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """A Parquet table, or None when nothing has been written there yet."""
+def read_if_written(
+    spark: SparkSession, path: str, schema: StructType | None = None, format: str = "parquet"
+) -> DataFrame | None:
+    """A table of files, or None when nothing has been written there yet."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return reader.parquet(path)
+        return reader.format(format).load(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
