@@ -43,7 +43,7 @@ ELEMENT_WEIGHTS = {
     "nav": -9.0, "aside": -9.0, "footer": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0,
     "button": -9.0, "select": -9.0, "textarea": -9.0,
 }
-#: Words in class names, ids and roles that tell boilerplate or content, and their weights.
+#: Words that class names, ids and roles are about, telling boilerplate or content, and their weights.
 NAME_WEIGHTS = {
     -9.0: "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer cookie cookies consent notice "
@@ -51,6 +51,13 @@ NAME_WEIGHTS = {
     "social toolbar pagination pager login signup search widget masthead complementary contentinfo",
     2.0: "article content entry post story body text main",
 }
+#: Words that may follow what a name is about: ``comments-area``, ``menu-item``.
+BOXES = set(
+    "area bar block box button buttons column container form group holder icons inner item items left link links "
+    "list outer panel posts right row section top bottom wrap wrapper".split()
+)
+#: First words of names that say what a page or post has or how it is filed, not what the element is.
+FLAGS = set("category format has hide is no show status tag type with without".split())
 #: Elements whose names tell the layout of the whole page (``has-sidebar``), so that they tell no boilerplate.
 WHOLE_PAGE = {"html", "body"}
 NAMES = {name: weight for weight, names in NAME_WEIGHTS.items() for name in names.split()}
@@ -59,6 +66,21 @@ WORD_WEIGHT, LINK_WEIGHT, BIAS = 0.6, -4.0, -1.5
 NEIGHBOUR, SIBLING = 0.6, 0.4
 
 
+def name_weight(name: str) -> float:
+    """Weight of one class name, id or role by the word that it is about, 0 if that word tells nothing.
+
+    This is the last word but for boxes, so ``footer-content`` is about a
+    footer, and ``search-engines`` not about a search form.
+    """
+    words = re.findall("[a-z]{2,}", name.lower())
+    if len(words) > 1 and words[0] in FLAGS:
+        return 0.0
+    content = 0.0
+    while len(words) > 1 and (words[-1] in BOXES or NAMES.get(words[-1], 0.0) > 0):
+        content = max(content, NAMES.get(words.pop(), 0.0))
+    return NAMES.get(words[-1], content) if words else 0.0
+
+
 @dataclass
 class Block:
     text: str
@@ -113,8 +135,8 @@ class _Blocks(HTMLParser):
         self.in_link = 0
         self._close_implied(tag)
         above = self.open[-1]
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        found = [NAMES[w] for w in re.split(r"[^a-z]+", named) if w in NAMES]
+        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        found = [name_weight(name) for name in named.split()]
         if tag in WHOLE_PAGE:
             found = [weight for weight in found if weight > 0]
         article = above.article or tag in ("article", "main")

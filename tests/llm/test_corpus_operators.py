@@ -345,6 +345,33 @@ def test_boilerplate_inside_nested_content(part):
     assert main_text.main_text(page) == "The first paragraph of the text.\n\nThe last one."
 
 
+@pytest.mark.parametrize("around", [
+    "<article class='post has-comments'>{}</article>", "<article class='post type-post category-social'>{}</article>",
+    "<div class='wrapper with-sidebar'><article>{}</article></div>", "<div class='entry share-enabled'>{}</div>",
+    "<section id=search-engines>{}</section>",
+])
+def test_names_of_themes_and_topics_condemn_no_article(around):
+    paragraphs = ["The first paragraph of a text about many things.", "The last one, which is as long as the first."]
+    page = around.format("".join(f"<p>{p}</p>" for p in paragraphs) + "<div class=comments-area><p>So true!</p></div>")
+    assert main_text.main_text(page) == "\n\n".join(paragraphs)
+
+
+@pytest.mark.parametrize("name, kind", [
+    ("site-footer", -1), ("footer-content", -1), ("comment-body", -1), ("nav-main", -1), ("ad-300x250", -1), ("menu-item", -1),
+    ("post-123", 1), ("page-content", 1), ("no-comments", 0), ("comments-closed", 0), ("x", 0), ("", 0),
+])
+def test_names_are_read_by_what_they_are_about(name, kind):
+    assert np.sign(main_text.name_weight(name)) == kind
+
+
+def test_long_page_and_no_pages(spark):
+    paragraphs = [f"This is paragraph number {i} of a very long page." for i in range(20_000)]
+    page = "<nav>Home</nav><main>" + "".join(f"<p>{p}" for p in paragraphs) + "</main>"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert main_text.extract_main_text(pages).first().text == "\n\n".join(paragraphs)
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(60):
