@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwise.llm.batches import text_slices
@@ -181,17 +181,29 @@ def character_pairs(docs: DataFrame, text: str) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
+def least_kept(rows: DataFrame, value: Column, most: int):
+    """The smallest value so that at most ``most`` rows have it or a larger one; None if there is none.
+
+    Rows of one value are kept or left out together.  Only one count per
+    different value is sorted, so values should be whole numbers or rounded.
+    """
+    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    running = F.sum("n").over(Window.orderBy(F.desc("value")))
+    return counts.select("value", running.alias("n")).filter(F.col("n") <= most).agg(F.min("value")).first()[0]
+
+
 def common_words(texts: DataFrame, most: int = 50_000) -> dict[str, float]:
     """Log-probabilities of the words that most texts have, as they are written."""
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")))
-    counted = (
+    counted = materialize(
         texts.select(words.alias("word"))
         .select(F.btrim("word", F.lit(EDGES)).alias("word"))
         .filter(F.col("word").rlike(f"^[{LETTERS}]{{1,{MAX_WORD}}}$"))
         .groupBy("word")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n")),
+        "word-counts",
     )
-    rows = counted.orderBy(F.desc("n"), "word").limit(most).collect()
+    rows = counted.filter(F.col("n") >= F.lit(least_kept(counted, F.col("n"), most))).collect()
     total = sum(row["n"] for row in rows)
     return {row["word"]: float(np.log(row["n"] / total)) for row in rows}
 
@@ -235,14 +247,15 @@ def fit_weights(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
     telling = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / (n - toxic))
-    chosen = (
+    likely = materialize(
         counted.filter(F.col("toxic") >= min_docs)
         .withColumn("lift", telling)
         .filter(F.col("lift") >= float(np.log(lift)))
-        .orderBy((F.col("lift") * F.col("toxic")).desc(), "feature")
-        .limit(features)
-        .collect()
+        .select("feature", F.round(F.col("lift") * F.col("toxic"), 1).alias("weight")),
+        "telling-features",
     )
+    chosen = likely.filter(F.col("weight") >= F.lit(least_kept(likely, F.col("weight"), features)))
+    chosen = chosen.orderBy("feature").collect()
     index = {row["feature"]: i for i, row in enumerate(chosen)}
     known = texts.sparkSession.sparkContext.broadcast(index)
 
@@ -257,10 +270,10 @@ def fit_weights(
                 [part.column("label"), pa.array(found, pa.list_(pa.int32()))], names=["label", "features"]
             )
 
-    # The texts with the smallest hashes, found by their hashes alone, are read where they lie.
-    order = F.xxhash64("text")
-    last = texts.select(order.alias("at")).orderBy("at").limit(sample).agg(F.max("at")).first()[0]
-    rows = texts.filter(order <= last).mapInArrow(present, "label int, features array<int>").collect()
+    # The texts with the highest hashes, told by the first 20 bits, are read where they lie.
+    order = F.shiftright(F.xxhash64("text"), 44)
+    last = F.lit(least_kept(texts, order, sample))
+    rows = texts.filter(order >= last).mapInArrow(present, "label int, features array<int>").collect()
     return _logistic(rows, chosen, intercept)
 
 
@@ -282,10 +295,33 @@ def _logistic(rows, chosen, intercept: float) -> tuple[dict[str, float], float]:
     return {row["feature"]: float(w) for row, w in zip(chosen, weights, strict=True) if abs(w) > 1e-3}, float(bias)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` joined with their labels; the texts of most others are left out before the shuffle."""
-    hashes = labels.select(F.xxhash64(key).alias("hash"))
-    return docs.filter(may_occur(hashes, "hash", F.xxhash64(key))).join(labels, key)
+def labelled_documents(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> DataFrame:
+    """Every different text of the labelled documents once (``text``, ``toxic``), toxic if any copy is.
+
+    Copies are told by hashes, so each text is fetched once; rows without a
+    text, key or label are left out.
+    """
+    hashes = [F.xxhash64(text).alias("_first"), F.xxhash64(F.lit(1), text).alias("_second")]
+    keyed = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("_key"), *hashes)
+    marks = labels.filter(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias(label))
+    chosen = (
+        keyed.groupBy("_key", "_first", "_second")
+        .agg(F.count("*").alias("rows"))
+        .join(marks, "_key")
+        .groupBy("_first", "_second")
+        .agg(F.min(F.struct("_key", "rows")).alias("one"), F.max(label).alias(label))
+        .select("one.*", "_first", "_second", label)
+    )
+    chosen = materialize(chosen, "labelled-keys")
+    found = docs.filter(may_occur(chosen.select(F.xxhash64("_key").alias("hash")), "hash", F.xxhash64(key)))
+    texts = found.select(F.col(key).alias("_key"), F.col(text).alias("text"), *hashes)
+    texts = texts.join(chosen, ["_key", "_first", "_second"]).select("text", label, "rows")
+    # Only a table that repeats whole rows gives a text more than once here.
+    if chosen.filter("rows > 1").isEmpty():
+        return texts.drop("rows")
+    return texts.drop("rows").dropDuplicates(["text"])
 
 
 def score_toxicity(
@@ -302,8 +338,8 @@ def score_toxicity(
     """``docs`` with a ``score`` from 0 to 1 added; a higher one says that a reader would find it toxic.
 
     ``labelled`` has texts in ``text`` and 0 or 1 in ``label``; rows without a
-    text or label are left out, and texts that occur repeatedly count once, as
-    toxic if any copy is.  Feature counts cover all of them, while the weights
+    text or label are left out.  ``labelled_documents`` gives every text once.
+    Feature counts cover all of them, while the weights
     are fitted on at most ``sample`` distinct texts and ``features`` features.
     Null and empty texts get the score of a text without any telling word, and
     without labels of both kinds every document gets the base rate.
@@ -311,9 +347,9 @@ def score_toxicity(
     spark = docs.sparkSession
     pairs = character_pairs(docs, text)
     texts = materialize(
-        labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull())
-        .groupBy(F.col(text).alias("text"))
-        .agg(F.max(F.col(label).cast("int")).alias("label")),
+        labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
+            F.col(text).alias("text"), F.col(label).cast("int").alias("label")
+        ),
         "labelled-texts",
     )
     lexicon = common_words(texts)

@@ -264,6 +264,20 @@ def test_toxicity_separates_labelled_texts(spark, texts):
     assert toxicity.score_toxicity(docs, labelled.limit(0)).count() == len(scores)
 
 
+def test_labelled_texts_come_once(spark):
+    docs = table(spark, ["a b", "a b", "c", None, "", "d"])
+    docs = docs.union(docs.filter("doc_id = 3"))
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, 1), (5, 0), (6, None), (9, 1), (None, 1)], "doc_id long, toxic int")
+    got = toxicity.labelled_documents(docs, labels)
+    assert sorted(map(tuple, got.collect())) == [("", 0), ("a b", 1), ("c", 0)]
+    assert toxicity.labelled_documents(docs.limit(0), labels).count() == 0
+
+
+def test_least_kept_value(spark):
+    rows = spark.createDataFrame([(v,) for v in (5, 5, 4, 3, 3, 1)], "v int")
+    assert [toxicity.least_kept(rows, F.col("v"), n) for n in (1, 2, 4, 5, 9)] == [None, 5, 4, 3, 1]
+
+
 def test_likelihood_is_exact_and_learns(spark):
     model = hidden_markov.Model(np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]]), np.array([[0.5, 0.1], [0.3, 0.2], [0.2, 0.7]]))
     text = [0, 2, 1, 2]
