@@ -312,6 +312,14 @@ def drop_forecast(spark, sf_dir):
     return forecasts.drop_forecast(_models(spark, sf_dir).fact)
 
 
+def rolling_chart_reach(spark, sf_dir, days: int = 30, summaries: str | None = None):
+    """Tracks and artists that charted in the last days, from daily summaries kept in ``summaries``."""
+    from chartwise.plans import reach
+
+    table = reach.summarise_new_entries(_raw(spark, sf_dir), summaries or f"{_workspace(spark, 'reach')}/chart_days")
+    return reach.rolling_chart_reach(table, days)
+
+
 # --- reports -----------------------------------------------------------------
 
 
@@ -382,6 +390,17 @@ def normalize_latest_feed(spark, sf_dir, pattern: str = "chart_*.json"):
     return spark.read.schema(RAW_SCHEMA).json(f"{ws}/entries")
 
 
+def sync_feed_folder(spark, sf_dir, pattern: str = "chart_*.json", warehouse: str | None = None):
+    """Lay the landed documents out as files and flatten those that no earlier run on ``warehouse`` has handled."""
+    from chartwise.sources import feed_folder
+    from chartwise.sources.landing import land_texts
+
+    _session.prepare(spark)
+    ws = warehouse or _workspace(spark, "sync-feeds")
+    land_texts(read_table(spark, sf_dir, LANDED), "landed_path", "payload", f"{ws}/landing")
+    return feed_folder.sync_feed_folder(spark, f"{ws}/landing", f"{ws}/synced", pattern)
+
+
 def archive_feeds(spark, sf_dir, archive: str | None = None):
     """Append accepted payloads to an archive table keyed by source_file."""
     from chartwise.sources import feeds
