@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.llm.batches import arrow_type, text_slices, word_hashes
+from chartwise.llm.cutoffs import least_kept
 from chartwise.operators import materialize
 
 #: Stands for the end of a text, which is a token of its own.
@@ -84,9 +85,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_vocabulary(counts: DataFrame, symbols: int, common: int) -> Vocabulary:
-    """The ``common`` most frequent tokens, of which the first ``symbols`` become symbols."""
+    """At most ``common`` of the most frequent tokens, of which the first ``symbols`` become symbols."""
     total = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(common).toArrow()  # 16 bytes a token
+    # Words of one count are common together or not at all.
+    top = counts.filter(F.col("n") >= F.lit(least_kept(counts, F.col("n"), common))).toArrow()  # 16 bytes a token
+    top = top.sort_by([("n", "descending"), ("token", "ascending")])
     hashes = top.column("token").to_numpy().view(np.uint64)
     n = top.column("n").to_numpy()
     symbol = np.minimum(np.arange(len(n)), symbols).astype(np.int32)
@@ -347,11 +350,17 @@ def score_texts(
 
 
 def _train(encoded: DataFrame, v: Vocabulary, states: int, steps: int, sample: int, seed: int) -> Model:
-    """Fit the model; texts of more than 5,000 tokens are left out of the starting guess only."""
+    """Fit the model; the starting guess comes from at most ``sample`` texts of up to 5,000 tokens.
+
+    Those are the texts with the highest hashes, told by the first 20 bits, so
+    they don't depend on how the documents are stored.
+    """
     frequency = np.full(v.n_symbols + 1, 0.5)
     frequency[v.symbols[v.symbols < v.n_symbols]] += v.counts[v.symbols < v.n_symbols]
     frequency[-1] += v.rest_tokens
-    some = encoded.filter("n_tokens <= 5000").orderBy(F.xxhash64("row")).limit(sample).select("symbols").toArrow()
+    short = encoded.filter("n_tokens <= 5000").withColumn("hash", F.xxhash64("key", "symbols"))
+    last = F.lit(least_kept(short, F.shiftright("hash", 44), sample))
+    some = short.filter(F.shiftright("hash", 44) >= last).orderBy("hash").select("symbols").toArrow()
     chosen = some.column("symbols").combine_chunks()
     if not len(chosen):
         return Model(np.ones(1), np.ones((1, 1)), (frequency / frequency.sum())[:, None])

@@ -25,10 +25,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.llm.batches import text_slices
+from chartwise.llm.cutoffs import least_kept
 from chartwise.llm.hash_filter import may_occur
 from chartwise.operators import materialize
 
@@ -181,17 +182,6 @@ def character_pairs(docs: DataFrame, text: str) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def least_kept(rows: DataFrame, value: Column, most: int):
-    """The smallest value so that at most ``most`` rows have it or a larger one; None if there is none.
-
-    Rows of one value are kept or left out together.  Only one count per
-    different value is sorted, so values should be whole numbers or rounded.
-    """
-    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
-    running = F.sum("n").over(Window.orderBy(F.desc("value")))
-    return counts.select("value", running.alias("n")).filter(F.col("n") <= most).agg(F.min("value")).first()[0]
-
-
 def common_words(texts: DataFrame, most: int = 50_000) -> dict[str, float]:
     """Log-probabilities of the words that most texts have, as they are written."""
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")))

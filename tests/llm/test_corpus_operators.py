@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartwise.llm import (
     components,
+    cutoffs,
     decontamination,
     hidden_markov,
     main_text,
@@ -264,6 +265,16 @@ def test_toxicity_separates_labelled_texts(spark, texts):
     assert toxicity.score_toxicity(docs, labelled.limit(0)).count() == len(scores)
 
 
+def test_likelihoods_do_not_depend_on_the_layout(spark):
+    rng = random.Random(12)
+    docs = table(spark, [sentence(rng, rng.randrange(1, 60), 50) for _ in range(300)] + ODD)
+    scores = []
+    for parts in (1, 5):
+        rows = hidden_markov.score_texts(docs.repartition(parts, "text"), F.col("doc_id") % 7 != 2, sample=100).collect()
+        scores.append([r.score for r in sorted(rows, key=lambda r: r.doc_id)])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-3)
+
+
 def test_labelled_texts_come_once(spark):
     docs = table(spark, ["a b", "a b", "c", None, "", "d"])
     docs = docs.union(docs.filter("doc_id = 3"))
@@ -275,7 +286,7 @@ def test_labelled_texts_come_once(spark):
 
 def test_least_kept_value(spark):
     rows = spark.createDataFrame([(v,) for v in (5, 5, 4, 3, 3, 1)], "v int")
-    assert [toxicity.least_kept(rows, F.col("v"), n) for n in (1, 2, 4, 5, 9)] == [None, 5, 4, 3, 1]
+    assert [cutoffs.least_kept(rows, F.col("v"), n) for n in (1, 2, 4, 5, 9)] == [None, 5, 4, 3, 1]
 
 
 def test_likelihood_is_exact_and_learns(spark):
