@@ -99,7 +99,7 @@ def read_vocabulary(counts: DataFrame, symbols: int, common: int) -> Vocabulary:
     return Vocabulary(
         hashes[order], n[order], np.where(symbol < n_symbols, symbol, n_symbols)[order],
         n_symbols, tokens, types, tokens - int(n[:n_symbols].sum()),
-    )
+    )
 
 
 def _encode(shared):

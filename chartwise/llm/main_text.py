@@ -42,7 +42,7 @@ ELEMENT_WEIGHTS = {
     "article": 4.0, "main": 3.0, "blockquote": 1.0, "p": 1.0, "pre": 1.0, "h1": 0.5,
     "nav": -9.0, "aside": -9.0, "footer": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0,
     "button": -9.0, "select": -9.0, "textarea": -9.0,
-}
+}
 #: Words that class names, ids and roles are about, telling boilerplate or content, and their weights.
 NAME_WEIGHTS = {
     -9.0: "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion "

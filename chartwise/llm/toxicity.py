@@ -37,7 +37,7 @@ from chartwise.operators import materialize
 LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "*": "aeiou",
-}
+}
 LETTERS = "abcdefghijklmnopqrstuvwxyzàâäáãçéèêëíîïñóôöúùûüß"
 #: Natural logarithms of the channel: a letter shown as itself, as another sign, or once more.
 KEPT, REPLACED, REPEATED = np.log(0.9), np.log(0.05), np.log(0.05)

@@ -201,7 +201,7 @@ def test_benchmark_passages_with_replaced_words(spark):
     docs = table(spark, [
         f"{sentence(rng, 50)} {items[0]}", f"{sentence(rng, 10)} {' '.join(changed).upper()}!", sentence(rng, 90),
         " ".join(items[2].split()[:9]) + " " + sentence(rng, 40), "", None,
-    ])
+    ])
     benchmark = spark.createDataFrame([*enumerate(items), (3, None), (4, items[0]), (5, "short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.start_word, r.n_words, r.n_equal) for r in decontamination.find_overlaps(docs, benchmark).collect()}
     assert found == {(1, 0, 50, 30, 30), (2, 1, 10, 30, 28)}
@@ -362,7 +362,7 @@ def test_main_text(spark):
 @pytest.mark.parametrize("part", [
     "<div class=ad>{}</div>", "<aside>{}</aside>", "<form>{}</form>", "<div class='cookie notice'><p>{}</p></div>",
     "<div id=comments><article class=post><div class=content><p>{}</p></div></article></div>",
-])
+])
 def test_boilerplate_inside_nested_content(part):
     other = part.format("Buy these wonderful things today, they are cheaper than they have ever been.")
     page = f"""<body class="post has-sidebar"><div class="page with-sidebar"><main id=main><article class=post>
@@ -374,7 +374,7 @@ def test_boilerplate_inside_nested_content(part):
     "<article class='post has-comments'>{}</article>", "<article class='post type-post category-social'>{}</article>",
     "<div class='wrapper with-sidebar'><article>{}</article></div>", "<div class='entry share-enabled'>{}</div>",
     "<section id=search-engines>{}</section>",
-])
+])
 def test_names_of_themes_and_topics_condemn_no_article(around):
     paragraphs = ["The first paragraph of a text about many things.", "The last one, which is as long as the first."]
     page = around.format("".join(f"<p>{p}</p>" for p in paragraphs) + "<div class=comments-area><p>So true!</p></div>")
@@ -384,7 +384,7 @@ def test_names_of_themes_and_topics_condemn_no_article(around):
 @pytest.mark.parametrize("name, kind", [
     ("site-footer", -1), ("footer-content", -1), ("comment-body", -1), ("nav-main", -1), ("ad-300x250", -1), ("menu-item", -1),
     ("post-123", 1), ("page-content", 1), ("no-comments", 0), ("comments-closed", 0), ("x", 0), ("", 0),
-])
+])
 def test_names_are_read_by_what_they_are_about(name, kind):
     assert np.sign(main_text.name_weight(name)) == kind
 
