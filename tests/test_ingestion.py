@@ -79,7 +79,7 @@ def test_parse_entry_lines(spark):
     assert got == {
         1: (True, 7, "a"), 2: (True, 2, "b"), 3: bad, 4: bad, 5: bad, 6: bad,
         7: (True, 7, "x"), 8: bad, 9: bad, 10: (True, None, None),
-    }
+    }
     assert {r.source_file for r in parsed.collect()} == {"f.jsonl"}
 
 
@@ -88,7 +88,7 @@ def test_top_tracks_counts_all(spark):
     tracks = spark.range(30_000).select(
         F.lit("us").alias("country"), F.lit("songs").alias("chart_type"), F.lit(True).alias("is_charting_in_snapshot"),
         F.format_string("t%05d", "id").alias("track_id"), F.explode(F.array(*map(F.lit, (1, 2, 2)))).alias("snapshot_number"),
-    )
+    )
     more = tracks.where("track_id = 't00042'").withColumn("chart_type", F.lit("albums"))
     top = [tuple(r) for r in sketches.top_tracks(tracks.union(more), 3).collect()]
     assert top == [(1, "t00042", 4), (2, "t00000", 2), (3, "t00001", 2)]
