@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from chartwise import session as _session
 from chartwise.config import REPORTING_TZ
 from chartwise.functions import local_date
-from chartwise.plans import analytics, audits, forecasts, quality, reports, restatements, sketches, trends
+from chartwise.plans import analytics, audits, forecasts, quality, reports, restatements, sketches, trends, worldwide
+from chartwise.plans import track_versions as track_dimension
 from chartwise.plans.models import ChartModels
 from chartwise.sources.tables import publish_table, read_if_written, read_table
 
@@ -214,6 +215,16 @@ def compare_two_snapshots(
 # --- trends over longer spans ------------------------------------------------
 
 
+def worldwide_charts(spark, sf_dir):
+    return worldwide.worldwide_charts(_models(spark, sf_dir).fact)
+
+
+def track_versions(spark, sf_dir, marts: str | None = None):
+    """The track dimension, written as a table replaced in full, in the folder ``marts`` if given."""
+    versions = track_dimension.track_versions(_models(spark, sf_dir).entries)
+    return publish_table(versions, f"{marts or _workspace(spark, 'marts')}/track_versions")
+
+
 def weekly_charts(spark, sf_dir):
     return trends.weekly_charts(_models(spark, sf_dir).fact)
 
@@ -466,6 +477,18 @@ def backfill_replay(spark, sf_dir, warehouse: str | None = None):
     return loading.backfill_replay(lines, _raw_table(spark, sf_dir, ws), f"{ws}/replay_progress")
 
 
+def trace_feeds(spark, sf_dir):
+    """Every feed's way through landed documents, batches and raw table."""
+    from chartwise.plans import tracing
+    from chartwise.sources import feeds, jsonl
+
+    _session.prepare(spark)
+    landed = feeds.flatten_feeds(read_table(spark, sf_dir, LANDED))
+    batched = jsonl.parse_entry_lines(read_table(spark, sf_dir, BATCHES)).where("valid")
+    columns = ["country", "chart_type", "feed_updated", "rank"]
+    return tracing.trace_feeds(*(df.select(*columns) for df in (landed, batched, read_table(spark, sf_dir, RAW))))
+
+
 # --- streams -----------------------------------------------------------------
 
 
@@ -505,6 +528,18 @@ def incremental_history_refresh(spark, sf_dir, arrivals: int = 4, warehouse: str
     return history_refresh.incremental_history_refresh(spark, f"{ws}/history/arriving", f"{ws}/history/state")
 
 
+def movement_alerts(spark, sf_dir, warehouse: str | None = None):
+    """Read the raw table as a stream and raise alerts for what is new since the last run on ``warehouse``."""
+    from chartwise.sources.tables import table_path
+    from chartwise.streaming import alerts
+
+    _session.prepare(spark)
+    ws = warehouse or _workspace(spark, "alerts")
+    # As a pattern, the path may be one file as well as a folder; a plain path must be a folder for a stream.
+    arriving = table_path(sf_dir, f"{{{RAW}}}")
+    return alerts.movement_alerts(spark, arriving, f"{ws}/movement_alerts")
+
+
 # --- end-to-end --------------------------------------------------------------
 
 
