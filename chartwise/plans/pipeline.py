@@ -68,11 +68,11 @@ def refresh_chart_marts(
     per landed document.
     """
     verdicts = materialize(feeds.validate_landed_feeds(landed), "refresh-verdicts")
-    rows = feeds.flatten_feeds(landed, ingested_at=feeds.stamp_ingested_at())
-    report = loading.load_entries(loading.feed_entries(rows), raw)
-    out = verdicts.join(
-        report.select("source_file", "loaded", "rows_added"), "source_file", "left"
-    ).select(
+    rows = feeds.flatten_feeds(landed, ingested_at=feeds.stamp_ingested_at(), with_document=True)
+    report = loading.load_entries(loading.feed_entries(rows, "document"), raw)
+    # Files of one name in different folders are documents of their own.
+    loaded = report.select(F.col("source_file").alias("document"), "loaded", "rows_added")
+    out = verdicts.withColumn("document", feeds.document_name()).join(loaded, "document", "left").select(
         "landed_path",
         "source_file",
         "verdict",

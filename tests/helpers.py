@@ -9,6 +9,8 @@ from pathlib import Path
 
 import duckdb
 
+from chartwise.schemas import RAW_COLUMNS, RAW_SCHEMA
+
 CHART_TABLES = ("raw_chart_entries", "entry_batches", "landed_feeds")
 
 
@@ -64,3 +66,25 @@ def assert_same_rows(df, con, sql, columns=None):
             f"rows differ: {len(got)} vs {len(expected)} expected\n"
             f"missing: {missing}\nextra: {extra}"
         )
+
+
+def raw_rows(spark, rows):
+    """Raw rows from dicts; whatever a row does not name is null."""
+    return spark.createDataFrame([tuple(r.get(c) for c in RAW_COLUMNS) for r in rows], RAW_SCHEMA)
+
+
+def chart(day, tracks, country="us", loaded=None, hour=8):
+    """One made-up snapshot of March 2024; ``tracks`` are in rank order."""
+    return [
+        {
+            "ingested_at": f"2024-03-{loaded or day:02d}T{hour + 1:02d}:00:00+00:00",
+            "feed_updated": f"Fri, {day} Mar 2024 {hour:02d}:00:00 +0000",
+            "country": country,
+            "chart_type": "songs",
+            "rank": rank,
+            "track_id": track,
+            "track_name": track,
+            "source_file": f"{country}{day}.json",
+        }
+        for rank, track in enumerate(tracks, start=1)
+    ]

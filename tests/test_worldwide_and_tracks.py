@@ -9,9 +9,8 @@ from chartwise.plans.models import ChartModels
 from chartwise.plans.track_versions import TRACK_VERSIONS_SQL, track_versions
 from chartwise.plans.tracing import trace_feeds
 from chartwise.plans.worldwide import WORLDWIDE_CHARTS_SQL, worldwide_charts
-from chartwise.schemas import RAW_COLUMNS, RAW_SCHEMA
 from chartwise.streaming.alerts import MOVEMENT_ALERTS_SQL, movement_alerts
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, chart, duck, raw_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -19,28 +18,6 @@ def folder(request, data_root):
     return str(data_root / request.param)
 
 
-def raw_rows(spark, rows):
-    """Raw rows from dicts; whatever a row does not name is null."""
-    return spark.createDataFrame([tuple(r.get(c) for c in RAW_COLUMNS) for r in rows], RAW_SCHEMA)
-
-
-def chart(day, tracks, country="us", loaded=None, hour=8):
-    """One made-up snapshot of March 2024; ``tracks`` are in rank order."""
-    return [
-        {
-            "ingested_at": f"2024-03-{loaded or day:02d}T{hour + 1:02d}:00:00+00:00",
-            "feed_updated": f"Fri, {day} Mar 2024 {hour:02d}:00:00 +0000",
-            "country": country,
-            "chart_type": "songs",
-            "rank": rank,
-            "track_id": track,
-            "track_name": track,
-            "source_file": f"{country}{day}.json",
-        }
-        for rank, track in enumerate(tracks, start=1)
-    ]
-
-
 def test_worldwide_charts_match_reference(spark, folder):
     got = jobs.worldwide_charts(spark, folder)
     columns = [c for c in got.columns if c not in ("track_name", "artist_name")]
