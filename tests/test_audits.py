@@ -168,3 +168,10 @@ def test_refresh_tells_files_of_one_name_apart(spark, tmp_path):
         (f"landing/a/songs/{name}", True, 1), (f"landing/b/songs/{name}", False, 0),
     ]
     assert raw.count() == 1
+
+
+def test_only_rows_with_a_repeated_hash_are_compared_whole(spark):
+    raw = raw_rows(spark, chart(1, ["a", "b"]) + chart(1, ["a"]))
+    copies = audits.raw_duplicate_rows(raw)
+    assert rows(copies, "rank", "track_id", "copies") == [(1, "a", 2)]
+    assert any("/repeated-rows-" in file for file in copies.inputFiles())
