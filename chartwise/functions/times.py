@@ -52,10 +52,9 @@ def parse_feed_time(c: str | Column, strict: bool = True) -> Column:
     )
     if not strict:
         return parsed
-    return F.when(
-        s.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("malformed feed_updated value: "), s)),
-    ).otherwise(parsed)
+    # The value is parsed once per row; only what gives null is looked at again.
+    failed = F.raise_error(F.concat(F.lit("malformed feed_updated value: "), s)).cast("timestamp")
+    return F.coalesce(parsed, F.when(s.isNotNull(), failed))
 
 
 def local_date(ts: str | Column, tz: str = REPORTING_TZ) -> Column:

@@ -46,6 +46,10 @@ _ENTRY_ATTRIBUTES = (
 )
 
 
+# What the history and the snapshots read of the staged entries.
+ENTRY_COLUMNS = (*TRACK_KEY, *_ENTRY_ATTRIBUTES, "chart_rank", "feed_updated_at", "ingested_at")
+
+
 def _track_window() -> Window:
     return Window.partitionBy(*TRACK_KEY).orderBy("snapshot_number")
 
@@ -61,7 +65,7 @@ def history_events(entries: DataFrame, dimension: DataFrame) -> DataFrame:
         & F.col("chart_type").isNotNull()
         & F.col("feed_updated_at").isNotNull()
         & F.col("track_id").isNotNull()
-    ).select(*TRACK_KEY, *_ENTRY_ATTRIBUTES, "chart_rank", "feed_updated_at", "ingested_at")
+    ).select(*ENTRY_COLUMNS)
 
     snaps = dimension.select(
         "country",

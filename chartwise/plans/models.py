@@ -1,10 +1,11 @@
 """The six chart models built from one raw table, each layer built once.
 
 ``ChartModels`` wires staging, snapshots, rank history, the fact and the two
-marts together.  Layers are lazy DataFrames except the snapshot dimension,
-which is written to the checkpoint folder (it is read by every entry and is
-what decides whether the entry join can be a broadcast), and, when asked, the
-fact, which several marts and reports read.
+marts together.  Layers are lazy DataFrames except three that are written to
+the checkpoint folder: the entry columns that the history needs, so that each
+raw row is cleaned and its times are parsed once; the snapshot dimension, which
+is read by every entry and is what decides whether the entry join can be a
+broadcast; and, when asked, the fact, which several marts and reports read.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from chartwise.config import REPORTING_TZ
 from chartwise.operators import materialize
-from chartwise.plans.history import HISTORY_VIEW, history_events, rank_history, track_chart_history
+from chartwise.plans.history import ENTRY_COLUMNS, HISTORY_VIEW, history_events, rank_history, track_chart_history
 from chartwise.plans.marts import current_momentum, snapshot_summary
 from chartwise.plans.snapshots import SNAPSHOT_VIEW, chart_snapshots, materialized_dimension
 from chartwise.plans.staging import STAGED_VIEW, stage_entries
@@ -41,6 +42,7 @@ class ChartModels:
         self.loaded_at = loaded_at
         self._fact_override: DataFrame | None = None
         self._entries = entries
+        self._history_entries = entries
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -48,7 +50,7 @@ class ChartModels:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return materialized_dimension(self.entries)
+        return materialized_dimension(self.entries if self._history_entries is None else self._history_entries)
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -56,7 +58,9 @@ class ChartModels:
 
     @cached_property
     def events(self) -> DataFrame:
-        return history_events(self.entries, self.dimension)
+        if self._history_entries is None:
+            self._history_entries = materialize(self.entries.select(*ENTRY_COLUMNS), "history-entries")
+        return history_events(self._history_entries, self.dimension)
 
     @cached_property
     def history(self) -> DataFrame:
