@@ -1,5 +1,6 @@
-"""The models clean and parse each raw row once; all chart rows are made up."""
+"""The models clean and parse each raw row once, and build the marts they order once; all chart rows are made up."""
 
+from chartwise import jobs
 from chartwise.plans.models import ChartModels
 from tests.helpers import chart, raw_rows
 
@@ -7,3 +8,10 @@ from tests.helpers import chart, raw_rows
 def test_history_reads_entries_that_are_parsed_already(spark):
     models = ChartModels(raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])))
     assert any("/history-entries-" in file for file in models.fact.inputFiles())
+
+
+def test_ordered_page_reads_the_finished_mart(spark, tmp_path):
+    raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])).write.parquet(str(tmp_path / "raw_chart_entries.parquet"))
+    page = jobs.current_top_n(spark, str(tmp_path), 1)
+    assert [(r["track_id"], r["previous_chart_rank"]) for r in page.collect()] == [("b", 2)]
+    assert all("/current-momentum-" in file for file in page.inputFiles())
