@@ -47,14 +47,20 @@ def snapshot_summary(
     new_days: int = NEW_RELEASE_DAYS,
     catalog_days: int = CATALOG_DAYS,
 ) -> DataFrame:
-    """Nineteen measures per snapshot; repeated rows count each time."""
+    """Nineteen measures per snapshot; repeated rows count each time.
+
+    The fact lies dealt by track, so a snapshot's rows are spread over all
+    tasks.  They are brought together before they are summed up: half-summed
+    snapshots would be as many as the rows, and far wider.
+    """
     charting = F.col("is_charting_in_snapshot")
     status = F.col("movement_status")
     days = F.col("days_since_release")
     state_counts = [
         F.count(F.when(status == F.lit(s), F.lit(1))).alias(f"{s}_count") for s in MOVEMENT_STATES
     ]
-    agg = fact.groupBy(
+    together = fact.repartition("country", "chart_type", "snapshot_number")
+    agg = together.groupBy(
         "country", "chart_type", "snapshot_number", "snapshot_date", "feed_updated_at"
     ).agg(
         F.max(F.col("is_latest_snapshot")).alias("is_latest_snapshot"),

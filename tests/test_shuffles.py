@@ -1,11 +1,23 @@
-"""How the chart models deal their rows over tasks."""
+"""How the chart models deal their rows over tasks; all chart rows are made up."""
+
+import contextlib
+import io
 
 from chartwise import session
+from chartwise.plans.models import ChartModels
+from tests.helpers import chart, raw_rows
 
 PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PART_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
+def plan_of(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue().splitlines()
+
+
 def test_parts_of_a_shuffle_are_bounded_unless_the_session_says_otherwise(spark):
     fresh = session.prepare(spark.newSession())
     assert (fresh.conf.get(PARTS), fresh.conf.get(PART_SIZE)) == ("400", "16m")
@@ -14,3 +26,12 @@ def test_parts_of_a_shuffle_are_bounded_unless_the_session_says_otherwise(spark)
     own.conf.set(PART_SIZE, "1g")
     session.prepare(own)
     assert (own.conf.get(PARTS), own.conf.get(PART_SIZE)) == ("7", "1g")
+
+
+def test_summary_brings_a_snapshot_together_before_summing_it_up(spark):
+    models = ChartModels(raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])))
+    models.materialize_fact()
+    plan = plan_of(models.summary)
+    shuffles = [n for n, line in enumerate(plan) if "Exchange" in line]
+    assert len(shuffles) == 1
+    assert not any("Aggregate" in line for line in plan[shuffles[0] :])
