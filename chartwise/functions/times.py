@@ -29,7 +29,7 @@ def _col(c: str | Column) -> Column:
 def parse_release_date(c: str | Column) -> Column:
     """A real calendar day written exactly as YYYY-MM-DD, else null."""
     s = _col(c)
-    return F.when(s.rlike(RELEASE_DATE_SHAPE), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(RELEASE_DATE_SHAPE), s.try_cast("date"))
 
 
 def parse_ingested_at(c: str | Column) -> Column:

@@ -7,7 +7,7 @@ dimension for their snapshot number, shuffled once by track
 ``(country, chart_type, track_id)``, and compared with their neighbours through
 range frames over the snapshot number:
 
-* ``collect_list(rank)`` over the frame ``[-1, -1]`` gives every rank of the
+* ``collect_list`` of ranks over the frame ``[-1, -1]`` gives every rank of the
   track in the previous snapshot, so an entry pairs with each of them exactly
   as an equi-join would (repeated rows included);
 * ``count`` over ``[1, 1]`` says whether the track is still there next time;
@@ -80,10 +80,11 @@ def history_events(entries: DataFrame, dimension: DataFrame) -> DataFrame:
     placed = usable.join(snaps, ["country", "chart_type", "feed_updated_at"], "inner")
 
     w = _track_window()
+    # Events are built without lambda functions, which Spark can't compile.
+    appearance = F.struct(F.lit(False).alias("is_drop"), F.col("chart_rank").alias("previous_chart_rank"))
+    paired = F.collect_list(F.when(F.col("chart_rank").isNotNull(), appearance))
     compared = (
-        placed.withColumn(
-            "previous_ranks", F.collect_list("chart_rank").over(w.rangeBetween(-1, -1))
-        )
+        placed.withColumn("paired", paired.over(w.rangeBetween(-1, -1)))
         .withColumn("present_next", F.count(F.lit(1)).over(w.rangeBetween(1, 1)))
         .withColumn(
             "first_observed_at",
@@ -93,11 +94,8 @@ def history_events(entries: DataFrame, dimension: DataFrame) -> DataFrame:
         )
     )
 
-    no_previous = F.array(F.lit(None).cast("long"))
-    appearances = F.transform(
-        F.when(F.size("previous_ranks") > 0, F.col("previous_ranks")).otherwise(no_previous),
-        lambda p: F.struct(F.lit(False).alias("is_drop"), p.alias("previous_chart_rank")),
-    )
+    unpaired = F.array(F.struct(F.lit(False).alias("is_drop"), F.lit(None).cast("long").alias("previous_chart_rank")))
+    appearances = F.when(F.size("paired") > 0, F.col("paired")).otherwise(unpaired)
     departs = (F.col("present_next") == 0) & F.col("next_feed_updated_at").isNotNull()
     drop = F.when(
         departs,

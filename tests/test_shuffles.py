@@ -35,3 +35,8 @@ def test_summary_brings_a_snapshot_together_before_summing_it_up(spark):
     shuffles = [n for n, line in enumerate(plan) if "Exchange" in line]
     assert len(shuffles) == 1
     assert not any("Aggregate" in line for line in plan[shuffles[0] :])
+
+
+def test_history_events_are_compiled(spark):
+    models = ChartModels(raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])))
+    assert not any("lambda" in line for line in plan_of(models.history))
