@@ -2,13 +2,10 @@
 
 Partitioning notes, which hold for every function here:
 
-* per-track measures group by ``(country, chart_type, track_id)``, the key the
-  fact is already partitioned by when it is computed in the same plan, so they
-  add no shuffle; a track's rows are bounded by the number of snapshots;
-* per-snapshot measures shuffle the charting rows once by
-  ``(country, chart_type, snapshot_number)`` and run every later aggregation and
-  window on supersets of that key, which the partitioning already satisfies; a
-  snapshot holds at most a few hundred rows;
+* per-track and per-snapshot measures group by the chart and more.  The fact is
+  dealt by chart ``(country, chart_type)`` when it is computed in the same plan,
+  which satisfies every such key, so they add no shuffle; a track's rows are
+  bounded by the number of snapshots, and a snapshot holds a few hundred rows;
 * measures keyed by artist (one artist may hold a large share of all rows) are
   plain aggregations: partial aggregation before the shuffle and Spark's
   distinct-aggregate rewrite, which shuffles on the artist *and* the distinct
@@ -43,9 +40,9 @@ def _distinct_count(c: Column | str) -> Column:
     return F.size(F.collect_set(c)).cast("long")
 
 
-def _by_snapshot(rows: DataFrame) -> DataFrame:
-    """Charting rows clustered by snapshot, for a chain of per-snapshot steps."""
-    return rows.repartition(*SNAPSHOT_KEY)
+def _by_chart(rows: DataFrame) -> DataFrame:
+    """Charting rows dealt by chart, for a chain of per-snapshot steps; no shuffle where they are already."""
+    return rows.repartition(*CHART_KEY)
 
 
 # --- per track ---------------------------------------------------------------
@@ -159,11 +156,7 @@ def longest_charting_tracks(fact: DataFrame, k: int = 10) -> DataFrame:
 
 
 def track_timeline(fact: DataFrame, track_id: str) -> DataFrame:
-    """Full history of one track in every chart, drops included.
-
-    The filter is on a partition key of every window of the history, so it
-    runs before the shuffle.
-    """
+    """Full history of one track in every chart, drops included."""
     return (
         fact.where(F.col("track_id") == F.lit(track_id))
         .select(
@@ -189,9 +182,9 @@ def _tracks_per_group(fact: DataFrame, group: str) -> DataFrame:
     """Tracks and best rank per snapshot and ``group`` value, and the snapshot's tracks in all.
 
     A track listed under several values counts for each, but once in the total.
-    One shuffle by snapshot serves every step.
+    The partitioning by chart serves every step.
     """
-    rows = _by_snapshot(_charting(fact).select(*SNAPSHOT_KEY, "snapshot_date", group, "track_id", "chart_rank"))
+    rows = _by_chart(_charting(fact).select(*SNAPSHOT_KEY, "snapshot_date", group, "track_id", "chart_rank"))
     listed = rows.groupBy(*SNAPSHOT_KEY, "track_id", group).agg(
         F.min("snapshot_date").alias("snapshot_date"), F.min("chart_rank").alias("rank")
     )

@@ -2,10 +2,10 @@
 
 A textbook formulation joins every entry to the same track's entries in the
 previous snapshot, and every previous entry to the current snapshot to find
-departures.  Here the entries are joined once to the snapshot
-dimension for their snapshot number, shuffled once by track
-``(country, chart_type, track_id)``, and compared with their neighbours through
-range frames over the snapshot number:
+departures.  Here the entries and the snapshot dimension are shuffled once, by
+chart.  There each entry takes its snapshot number from the dimension (see
+``placed_entries``) and is compared with its track's neighbours through range
+frames over the snapshot number:
 
 * ``collect_list`` of ranks over the frame ``[-1, -1]`` gives every rank of the
   track in the previous snapshot, so an entry pairs with each of them exactly
@@ -14,10 +14,10 @@ range frames over the snapshot number:
   if not, and a next snapshot exists, the entry also yields a drop event there.
 
 The one or two events of an entry are produced with ``explode``, keeping the
-track columns outside the generator so that the running measures of the fact
-reuse the same partitioning (a sort, no further shuffle).  One window partition
-holds one track's history in one chart, so its size is bounded by the number of
-snapshots, whatever the skew across artists or charts.
+chart columns outside the generator so that the running measures of the fact
+and all measures per track, snapshot or chart reuse the same partitioning (a
+sort, no further shuffle).  A task reads whole charts but holds only one
+window partition at a time: a snapshot, or one track's history in one chart.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from chartwise.functions import (
     movement_label,
     snapshot_selector,
 )
-from chartwise.schemas import FACT_COLUMNS, HISTORY_COLUMNS, TRACK_KEY
+from chartwise.schemas import CHART_KEY, FACT_COLUMNS, HISTORY_COLUMNS, TRACK_KEY
 
 HISTORY_VIEW = "rank_history"
 
@@ -49,35 +49,46 @@ _ENTRY_ATTRIBUTES = (
 # What the history and the snapshots read of the staged entries.
 ENTRY_COLUMNS = (*TRACK_KEY, *_ENTRY_ATTRIBUTES, "chart_rank", "feed_updated_at", "ingested_at")
 
+# What an entry takes over from its snapshot.
+_PLACE = (
+    "snapshot_number",
+    "previous_feed_updated_at",
+    "next_feed_updated_at",
+    "next_ingested_at",
+    "latest_history_number",
+)
+
 
 def _track_window() -> Window:
     return Window.partitionBy(*TRACK_KEY).orderBy("snapshot_number")
 
 
+def placed_entries(entries: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Entries with the number and the neighbours of their snapshot, each chart's in one part.
+
+    A join would deal the entries by snapshot, and their tracks' histories
+    would need a second shuffle.  So the snapshots travel along with the
+    entries of their chart, and a window over each snapshot hands them on.
+    """
+    snapshot = [*CHART_KEY, "feed_updated_at"]
+    marks = dimension.dropna(subset=snapshot).select(*snapshot, *_PLACE)
+    together = (
+        entries.withColumn("is_entry", F.lit(True))
+        .unionByName(marks, allowMissingColumns=True)
+        .repartition(*CHART_KEY)
+    )
+    handed_on = [F.max(c).over(Window.partitionBy(*snapshot)).alias(c) for c in _PLACE]
+    return together.select(*entries.columns, "is_entry", *handed_on).where("is_entry and snapshot_number is not null")
+
+
 def history_events(entries: DataFrame, dimension: DataFrame) -> DataFrame:
     """All history events with the rank-history columns plus the chart's latest number.
 
     ``dimension`` is the snapshot dimension (see ``plans.snapshots``); entries
     with a null chart, time or track take no part.
     """
-    usable = entries.where(
-        F.col("country").isNotNull()
-        & F.col("chart_type").isNotNull()
-        & F.col("feed_updated_at").isNotNull()
-        & F.col("track_id").isNotNull()
-    ).select(*ENTRY_COLUMNS)
-
-    snaps = dimension.select(
-        "country",
-        "chart_type",
-        "feed_updated_at",
-        "snapshot_number",
-        "previous_feed_updated_at",
-        "next_feed_updated_at",
-        "next_ingested_at",
-        "latest_history_number",
-    )
-    placed = usable.join(snaps, ["country", "chart_type", "feed_updated_at"], "inner")
+    usable = entries.dropna(subset=[*TRACK_KEY, "feed_updated_at"]).select(*ENTRY_COLUMNS)
+    placed = placed_entries(usable, dimension)
 
     w = _track_window()
     # Events are built without lambda functions, which Spark can't compile.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartwise.config import CATALOG_DAYS, MOVEMENT_STATES, NEW_RELEASE_DAYS, TOP_TIERS
 from chartwise.functions import movement_label, snapshot_key
-from chartwise.schemas import CURRENT_COLUMNS, SUMMARY_COLUMNS
+from chartwise.schemas import CHART_KEY, CURRENT_COLUMNS, SUMMARY_COLUMNS
 
 
 def current_momentum(fact: DataFrame, tiers: tuple[int, int] = TOP_TIERS) -> DataFrame:
@@ -49,9 +49,9 @@ def snapshot_summary(
 ) -> DataFrame:
     """Nineteen measures per snapshot; repeated rows count each time.
 
-    The fact lies dealt by track, so a snapshot's rows are spread over all
-    tasks.  They are brought together before they are summed up: half-summed
-    snapshots would be as many as the rows, and far wider.
+    A chart's rows are brought together before they are summed up, which costs
+    no shuffle where the fact is dealt by chart already: half-summed snapshots
+    could be as many as the rows, and far wider.
     """
     charting = F.col("is_charting_in_snapshot")
     status = F.col("movement_status")
@@ -59,7 +59,7 @@ def snapshot_summary(
     state_counts = [
         F.count(F.when(status == F.lit(s), F.lit(1))).alias(f"{s}_count") for s in MOVEMENT_STATES
     ]
-    together = fact.repartition("country", "chart_type", "snapshot_number")
+    together = fact.repartition(*CHART_KEY)
     agg = together.groupBy(
         "country", "chart_type", "snapshot_number", "snapshot_date", "feed_updated_at"
     ).agg(

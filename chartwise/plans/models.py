@@ -3,7 +3,8 @@
 ``ChartModels`` wires staging, snapshots, rank history, the fact and the two
 marts together.  Layers are lazy DataFrames except three that are written to
 the checkpoint folder: the entry columns that the history needs, so that each
-raw row is cleaned and its times are parsed once; the snapshot dimension, which
+raw row's chart and times are parsed once (names, genres and release dates are
+cleaned only for those who read them); the snapshot dimension, which
 is read by every entry and is what decides whether the entry join can be a
 broadcast; and, when asked, the fact, which several marts and reports read.
 """
@@ -14,13 +15,14 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartwise.config import REPORTING_TZ
 from chartwise.operators import materialize
 from chartwise.plans.history import ENTRY_COLUMNS, HISTORY_VIEW, history_events, rank_history, track_chart_history
 from chartwise.plans.marts import current_momentum, snapshot_summary
 from chartwise.plans.snapshots import SNAPSHOT_VIEW, chart_snapshots, materialized_dimension
-from chartwise.plans.staging import STAGED_VIEW, stage_entries
+from chartwise.plans.staging import STAGED_VIEW, clean_descriptions, stage_entries, stage_places
 
 
 class ChartModels:
@@ -57,10 +59,15 @@ class ChartModels:
         return chart_snapshots(self.dimension)
 
     @cached_property
-    def events(self) -> DataFrame:
+    def history_entries(self) -> DataFrame:
         if self._history_entries is None:
-            self._history_entries = materialize(self.entries.select(*ENTRY_COLUMNS), "history-entries")
-        return history_events(self._history_entries, self.dimension)
+            places = stage_places(self.raw, loaded_at=self.loaded_at).select(*ENTRY_COLUMNS)
+            self._history_entries = clean_descriptions(materialize(places, "history-entries"))
+        return self._history_entries
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return history_events(self.history_entries, self.dimension)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -76,6 +83,11 @@ class ChartModels:
     def _lazy_fact(self) -> DataFrame:
         return track_chart_history(self.events, self.tz)
 
+    def fact_of(self, track_id: str) -> DataFrame:
+        """The fact of one track, for which no other track's entries are shuffled."""
+        entries = self.history_entries.where(F.col("track_id") == F.lit(track_id))
+        return track_chart_history(history_events(entries, self.dimension), self.tz)
+
     def materialize_fact(self, path: str | None = None) -> DataFrame:
         """Write the fact once (to ``path`` or the checkpoint folder); later reads use it."""
         if self._fact_override is None:

@@ -33,15 +33,24 @@ def stage_entries(
     (unless ``strict_feed_time`` is false).  ``loaded_at`` is the run time, one
     value for all rows; by default the query's current timestamp.
     """
+    return clean_descriptions(stage_places(raw, loaded_at, strict_feed_time))
+
+
+def stage_places(
+    raw: DataFrame,
+    loaded_at: dt.datetime | None = None,
+    strict_feed_time: bool = True,
+) -> DataFrame:
+    """Staged entries whose track descriptions are still as loaded, for ``clean_descriptions`` to finish."""
     load_time = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     return raw.select(
         F.col("rank").cast("long").alias("chart_rank"),
-        clean_text("artist_name").alias("artist_name"),
-        clean_text("track_name").alias("track_name"),
+        "artist_name",
+        "track_name",
         F.col("track_id").cast("string").alias("track_id"),
         F.col("artist_id").cast("string").alias("artist_id"),
-        parse_release_date("release_date").alias("release_date"),
-        clean_text("primary_genre").alias("primary_genre"),
+        "release_date",
+        "primary_genre",
         clean_country("country").alias("country"),
         clean_text("chart_title").alias("chart_title"),
         clean_text("chart_type").alias("chart_type"),
@@ -57,6 +66,18 @@ def stage_entries(
     )
 
 
+def clean_descriptions(entries: DataFrame) -> DataFrame:
+    """Clean what only describes a track; a reader that doesn't use a description doesn't pay for it."""
+    return entries.withColumns(
+        {
+            "artist_name": clean_text("artist_name"),
+            "track_name": clean_text("track_name"),
+            "primary_genre": clean_text("primary_genre"),
+            "release_date": parse_release_date("release_date"),
+        }
+    )
+
+
 def publish_staged(entries: DataFrame, name: str = STAGED_VIEW) -> DataFrame:
     """Publish the staged entries as a temporary view (a lazy relation)."""
     entries.createOrReplaceTempView(name)

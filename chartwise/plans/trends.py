@@ -1,7 +1,7 @@
 """Chart trends over longer spans: weekly charts, artist lines, survival, lead and forecasts.
 
-All start from the track history fact.  Rows of a chart's whole history never
-meet in one task: windows run per chart week, per track or per artist and
+All start from the track history fact.  A chart's
+whole history is never held at once: windows run per chart week, per track or per artist and
 chart, and per-chart steps work on counts, of which a chart has a few per snapshot.
 """
 
@@ -33,7 +33,7 @@ def weekly_charts(fact: DataFrame) -> DataFrame:
         F.trunc("snapshot_date", "week").alias("week_start"),
     )
     placed = (
-        rows.repartition(*WEEK_KEY)
+        rows.repartition(*CHART_KEY)
         .groupBy(*WEEK_KEY, "snapshot_number", "track_id")
         .agg(F.min("chart_rank").alias("rank"), F.max(F.struct("track_name", "artist_name")).alias("names"))
     )

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from chartwise import session
+from chartwise.plans.analytics import genre_share_by_snapshot
 from chartwise.plans.models import ChartModels
 from tests.helpers import chart, raw_rows
 
@@ -40,3 +41,12 @@ def test_summary_brings_a_snapshot_together_before_summing_it_up(spark):
 def test_history_events_are_compiled(spark):
     models = ChartModels(raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])))
     assert not any("lambda" in line for line in plan_of(models.history))
+
+
+def test_history_and_measures_of_its_snapshots_share_one_shuffle(spark):
+    # Snapshots too many to broadcast.
+    large = session.prepare(spark.newSession())
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    models = ChartModels(raw_rows(large, chart(1, ["a", "b"]) + chart(2, ["b", "c"])))
+    for result in (models.history, models.fact, models.summary, genre_share_by_snapshot(models.fact)):
+        assert sum("Exchange" in line for line in plan_of(result)) == 1
