@@ -81,14 +81,18 @@ def placed_entries(entries: DataFrame, dimension: DataFrame) -> DataFrame:
     return together.select(*entries.columns, "is_entry", *handed_on).where("is_entry and snapshot_number is not null")
 
 
+def usable_entries(entries: DataFrame) -> DataFrame:
+    """Entries whose chart, time and track are known; each of them charts in its snapshot."""
+    return entries.dropna(subset=[*TRACK_KEY, "feed_updated_at"])
+
+
 def history_events(entries: DataFrame, dimension: DataFrame) -> DataFrame:
     """All history events with the rank-history columns plus the chart's latest number.
 
     ``dimension`` is the snapshot dimension (see ``plans.snapshots``); entries
     with a null chart, time or track take no part.
     """
-    usable = entries.dropna(subset=[*TRACK_KEY, "feed_updated_at"]).select(*ENTRY_COLUMNS)
-    placed = placed_entries(usable, dimension)
+    placed = placed_entries(usable_entries(entries).select(*ENTRY_COLUMNS), dimension)
 
     w = _track_window()
     # Events are built without lambda functions, which Spark can't compile.

@@ -15,3 +15,10 @@ def test_ordered_page_reads_the_finished_mart(spark, tmp_path):
     page = jobs.current_top_n(spark, str(tmp_path), 1)
     assert [(r["track_id"], r["previous_chart_rank"]) for r in page.collect()] == [("b", 2)]
     assert all("/current-momentum-" in file for file in page.inputFiles())
+
+
+def test_turnover_builds_the_history_once(spark, tmp_path):
+    raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])).write.parquet(str(tmp_path / "raw_chart_entries.parquet"))
+    turnover = jobs.chart_turnover(spark, str(tmp_path))
+    assert [(r["snapshots"], r["distinct_tracks"], r["total_dropped"]) for r in turnover.collect()] == [(2, 3, 1)]
+    assert not any("/track-chart-history-" in file for file in turnover.inputFiles())
