@@ -26,9 +26,7 @@ def _build(raw: DataFrame, tz: str, path: Callable[[str], str]) -> tuple[ChartMo
     """All models of the raw table, with the marts and the check report written where ``path`` says."""
     models = ChartModels(raw, tz=tz)
     models.publish_views()
-    models.materialize_fact(path("track_chart_history"))
-    materialize(models.current, "current", path("current_momentum"))
-    materialize(models.summary, "summary", path("snapshot_summary"))
+    models.materialize_marts(path)
     return models, materialize(quality.quality_report(models), "checks", path("quality_report"))
 
 

@@ -1,7 +1,7 @@
 """The models clean and parse each raw row once, and build the marts they order once; all chart rows are made up."""
 
 from chartwise import jobs
-from chartwise.plans.models import ChartModels
+from chartwise.plans.models import CURRENT, FACT, SUMMARY, ChartModels
 from tests.helpers import chart, raw_rows
 
 
@@ -22,3 +22,10 @@ def test_turnover_builds_the_history_once(spark, tmp_path):
     turnover = jobs.chart_turnover(spark, str(tmp_path))
     assert [(r["snapshots"], r["distinct_tracks"], r["total_dropped"]) for r in turnover.collect()] == [(2, 3, 1)]
     assert not any("/track-chart-history-" in file for file in turnover.inputFiles())
+
+
+def test_written_marts_are_what_later_steps_read(spark, tmp_path):
+    models = ChartModels(raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])))
+    models.materialize_marts(lambda table: str(tmp_path / table))
+    for mart, table in ((models.fact, FACT), (models.current, CURRENT), (models.summary, SUMMARY)):
+        assert mart.inputFiles() and all(f"/{table}/" in file for file in mart.inputFiles())
