@@ -29,3 +29,9 @@ def test_written_marts_are_what_later_steps_read(spark, tmp_path):
     models.materialize_marts(lambda table: str(tmp_path / table))
     for mart, table in ((models.fact, FACT), (models.current, CURRENT), (models.summary, SUMMARY)):
         assert mart.inputFiles() and all(f"/{table}/" in file for file in mart.inputFiles())
+
+
+def test_checks_parse_no_raw_row_again(spark, tmp_path):
+    raw_rows(spark, chart(1, ["a", "b"]) + chart(2, ["b", "c"])).write.parquet(str(tmp_path / "raw_chart_entries.parquet"))
+    report = jobs.quality_report(spark, str(tmp_path))
+    assert not any("raw_chart_entries" in file for file in report.inputFiles())
